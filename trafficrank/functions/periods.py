@@ -118,7 +118,7 @@ def parse_iso_utc(text: Column) -> Column:
     The hour is required; minutes and seconds are optional; a UTC offset is
     converted and a time without one is taken as UTC.
     """
-    t = F.trim(text)
+    t = text
     ok = t.rlike(ISO_PATTERN)
 
     def part(i: int) -> Column:

@@ -121,3 +121,9 @@ def list_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
         full = str(st.getPath().toString())
         out.append((full[len(base):] if full.startswith(base) else full, int(st.getLen()), int(st.getModificationTime())))
     return out
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI of its file system (``file:/...``, ``hdfs://...``)."""
+    fs, p = _path(spark, path)
+    return str(fs.makeQualified(p).toString())

@@ -25,13 +25,18 @@ def hour_paths(source_root: str, hours: Iterable[dt.datetime]) -> list[str]:
     return [f"{root}/{hour_file_name(h)}" for h in hours]
 
 
+def relative_source(spark: SparkSession, source_root: str):
+    """``_metadata.file_path`` relative to ``source_root``: the ``source_file`` of each line."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = str(fs.makeQualified(root).toString()).rstrip("/") + "/"
+    path = F.col("_metadata.file_path")
+    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+
+
 def read_lines(spark: SparkSession, paths: list[str], source_root: str) -> DataFrame:
     """Raw lines with ``source_file`` relative to ``source_root``."""
-    qualified_root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_root)
-    fs = qualified_root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = str(fs.makeQualified(qualified_root).toString()).rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
-    rel = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+    rel = relative_source(spark, source_root)
     return spark.read.text(paths).select(F.col("value").alias("line"), rel.alias("source_file"))
 
 
