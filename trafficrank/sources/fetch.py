@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import sys
 import urllib.parse
 import urllib.request
 import uuid
@@ -98,5 +99,9 @@ def _copy_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def fetch_files(manifest: DataFrame, parallelism: int | None = None) -> DataFrame:
     """Copy every ``source_url`` to its ``dest_path`` on the executors; one status row per file."""
+    from pyspark import cloudpickle
+
+    # Ship the copy code with the task so executors need no installed package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     n = parallelism or manifest.sparkSession.sparkContext.defaultParallelism
     return manifest.repartition(n).mapInPandas(_copy_partition, STATUS_SCHEMA)
