@@ -60,12 +60,12 @@ def top_pages_every_day(
     return spark.read.parquet(root).select(*report.columns)
 
 
-def top_pages_every_week(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+def weekly_top_pages(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Weekly top-n with ties; weeks start Monday 00:00 and edge weeks count as they are."""
     return period_top_pages(clean_history(spark, tables_dir), "week", n)
 
 
-def top_pages_every_month(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+def monthly_top_pages(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Monthly top-n with ties from the raw rows of each month."""
     return period_top_pages(clean_history(spark, tables_dir), "month", n)
 
@@ -113,8 +113,8 @@ __all__ = [
     "period_top_pages",
     "top_pages_every_hour",
     "top_pages_every_day",
-    "top_pages_every_week",
-    "top_pages_every_month",
+    "weekly_top_pages",
+    "monthly_top_pages",
     "dense_rank_top_pages",
     "top_pages_exact_every_day",
     "hourly_page_totals",
