@@ -149,7 +149,9 @@ def test_missing_hour_file_fails_without_writing(spark, scratch):
     src, out = _source(scratch, LINES), os.path.join(scratch, "out")
     with pytest.raises(FileNotFoundError):
         read_hour_files(spark, src, [H10, dt.datetime(2024, 1, 15, 12)])
-    empty = spark.createDataFrame([], "domain_code string, page_title string, count_views bigint, hour timestamp_ntz")
+    empty = spark.createDataFrame(
+        [], "domain_code string, page_title string, count_views bigint, source_file string, hour timestamp_ntz"
+    )
     with pytest.raises(MissingInputError):
         run_period_report(spark, empty, spark.createDataFrame([], BLACKLIST), list_report_root(spark, out), out, H10, "hour")
     assert not os.path.exists(out)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 # Hour files are named YYYY/YYYY-MM/pageviews-YYYYMMDD-HH0000.gz.
 HOUR_FILE_FORMAT = "{y:04d}/{y:04d}-{m:02d}/pageviews-{y:04d}{m:02d}{d:02d}-{h:02d}0000.gz"
-_FILE_HOUR_PATTERN = r"pageviews-(\d{4})(\d{2})(\d{2})-(\d{2})\d{4}"
 
 # Report directories below an output root.
 DAY_DIR_FORMAT = "format=csv/year=%04d/month=%02d/day=%02d"
@@ -29,10 +28,33 @@ GRAINS = ("hour", "day", "week", "month")
 
 
 def hour_of_file(source_file: Column | str) -> Column:
-    """The hour an hour file covers, from the ``YYYYMMDD-HH`` in its name; null if none."""
+    """The hour an hour file covers, from the ``YYYYMMDD-HH`` in its name; null if none.
+
+    It runs on every row, so it cuts the label out with plain substrings
+    instead of a regular expression; an invalid label gives null.
+    """
+    col = F.col(source_file) if isinstance(source_file, str) else source_file
+    label = F.substring_index(col, "pageviews-", -1)
+
+    def number(pos: int, length: int) -> Column:
+        return F.substring(label, pos, length).try_cast("int")
+
+    hour = F.try_make_timestamp_ntz(number(1, 4), number(5, 2), number(7, 2), number(10, 2), F.lit(0), F.lit(0))
+    return F.when(col.contains("pageviews-") & (F.substring(label, 9, 1) == "-"), hour)
+
+
+def file_in_hours(source_file: Column | str, start: dt.datetime, end: dt.datetime) -> Column:
+    """Whether a row's hour file covers an hour of ``[start, end)``.
+
+    The fixed-width ``YYYYMMDD-HH`` labels sort like the hours they name, so a
+    string range on the label discards most rows before the exact (and dearer)
+    hour test runs on the rest.
+    """
     col = F.col(source_file) if isinstance(source_file, str) else source_file
-    parts = [F.regexp_extract(col, _FILE_HOUR_PATTERN, i).try_cast("int") for i in range(1, 5)]
-    return F.try_make_timestamp_ntz(parts[0], parts[1], parts[2], parts[3], F.lit(0), F.lit(0))
+    label = F.substring(F.substring_index(col, "pageviews-", -1), 1, 11)
+    cheap = (label >= F.lit(start.strftime("%Y%m%d-%H"))) & (label < F.lit(end.strftime("%Y%m%d-%H")))
+    hour = hour_of_file(col)
+    return cheap & (hour >= ntz_lit(start)) & (hour < ntz_lit(end))
 
 
 def day_start(hour: Column) -> Column:

@@ -127,3 +127,9 @@ def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI of its file system (``file:/...``, ``hdfs://...``)."""
     fs, p = _path(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files below ``path``."""
+    fs, p = _path(spark, path)
+    return int(fs.getContentSummary(p).getLength())

@@ -5,12 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficrank import session
 from trafficrank.functions.periods import hour_of_file, period_of
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Split a scan that arrives in fewer tasks than the cluster has cores.
+
+    A Parquet file is split by row group, so a small table stored as one row
+    group is read by a single task, and everything before the first shuffle
+    (parsing, the blacklist probe, partial sums) would run on one core. Such a
+    scan is dealt evenly over the cores by hashing each row's position, which
+    needs no sort and is the same on a retry. A large table arrives in many
+    splits and is left as it is.
+
+    Filters cannot move below the spread, so plans that keep only a small
+    slice (one hour, one day) read without it and filter first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    pos = "_row_position"
+    return df.withColumn(pos, F.monotonically_increasing_id()).repartition(cores, pos).drop(pos)
+
+
+# Below this size a table is too small for spreading its scan to pay off.
+MIN_SPREAD_BYTES = 1 << 20
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
     """The Parquet table ``name`` stored in ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    if spread and session.size_of(spark, path) >= MIN_SPREAD_BYTES:
+        return spread_small_scan(df)
+    return df
 
 
 def with_hour(views: DataFrame, name: str = "hour", source_col: str = "source_file") -> DataFrame:
@@ -23,9 +52,9 @@ def with_period(views: DataFrame, grain: str, name: str = "period_start", hour_c
     return views.withColumn(name, period_of(F.col(hour_col), grain))
 
 
-def history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def history(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
     """The stored page-view history with each row's hour."""
-    return with_hour(read_table(spark, tables_dir, "pageviews"))
+    return with_hour(read_table(spark, tables_dir, "pageviews", spread))
 
 
 def blacklist(spark: SparkSession, tables_dir: str) -> DataFrame:
