@@ -120,3 +120,45 @@ __all__ = [
     "hourly_page_totals",
     "clean_view_history",
 ]
+
+
+def blacklist_anti_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history rows left after the blacklist, every column and repeat kept."""
+    raw = history(spark, tables_dir)
+    return drop_blacklisted(raw, blacklist(spark, tables_dir)).select(*[c for c in raw.columns if c != "hour"])
+
+
+def sum_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per (domain_code, page_title) over the whole clean history."""
+    return page_totals(clean_history(spark, tables_dir))
+
+
+def rank_in_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page of every date with its rank in the domain (ties share a rank, with gaps), uncut."""
+    from trafficrank.operators.ranking import rank_pages
+
+    return rank_pages(period_totals(clean_history(spark, tables_dir), "day"), ["period_start"], "rank")
+
+
+def row_number_in_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page of every date numbered in its domain by views, ties broken by title, uncut."""
+    from trafficrank.operators.ranking import rank_pages
+
+    return rank_pages(period_totals(clean_history(spark, tables_dir), "day"), ["period_start"], "exact")
+
+
+def top_n_with_ties(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Daily pages ranked ``n`` or better, ties kept."""
+    return period_top_pages(clean_history(spark, tables_dir), "day", n, "rank")
+
+
+def top_n_exact(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """At most ``n`` pages per domain and date, ties broken by title."""
+    return period_top_pages(clean_history(spark, tables_dir), "day", n, "exact")
+
+
+def sorted_report(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The hourly reports in report order: hour, domain, views descending, title."""
+    from trafficrank.operators.ranking import report_order
+
+    return period_top_pages(clean_history(spark, tables_dir), "hour", n).orderBy(*report_order(["period_start"]))
