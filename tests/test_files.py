@@ -206,3 +206,27 @@ def test_results_do_not_depend_on_partitioning(spark, scratch):
     one = top_pages_report(views.repartition(1), 25)
     many = top_pages_report(views.repartition(7, "page_title"), 25)
     assert as_bag(one.collect()) == as_bag(many.collect())
+
+
+def test_hour_run_on_partitioned_history_prunes_and_matches(spark, data_root, scratch):
+    from trafficrank.plans.history import clean_view_history
+    from trafficrank.sources.tables import history, read_partitioned_views, read_table
+
+    tables = str(data_root / "sf0.001")
+    stored = os.path.join(scratch, "stored")
+    clean_view_history(spark, tables, output_root=stored)
+    part = read_partitioned_views(spark, stored)
+    flat = history(spark, tables, spread=False)
+    blocked = read_table(spark, tables, "blocked_pages")
+    hour = dt.datetime(2024, 3, 6, 14)
+    from trafficrank.functions.periods import in_hours
+
+    rows = part.where(in_hours(F.col("hour"), F.col("source_file"), hour, hour + dt.timedelta(hours=1)))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "make_timestamp" in partition_filters
+    out_a, out_b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
+    a = run_period_report(spark, part, blocked, list_report_root(spark, out_a), out_a, hour, "hour")
+    b = run_period_report(spark, flat, blocked, list_report_root(spark, out_b), out_b, hour, "hour")
+    assert a.count() > 0
+    assert as_bag(a.collect()) == as_bag(b.collect())

@@ -43,18 +43,18 @@ def hour_of_file(source_file: Column | str) -> Column:
     return F.when(col.contains("pageviews-") & (F.substring(label, 9, 1) == "-"), hour)
 
 
-def file_in_hours(source_file: Column | str, start: dt.datetime, end: dt.datetime) -> Column:
-    """Whether a row's hour file covers an hour of ``[start, end)``.
-
-    The fixed-width ``YYYYMMDD-HH`` labels sort like the hours they name, so a
-    string range on the label discards most rows before the exact (and dearer)
-    hour test runs on the rest.
+def in_hours(views_hour: Column, source_file: Column, start: dt.datetime, end: dt.datetime) -> Column:
+    """Whether a row's hour lies in ``[start, end)``.
+
+    The fixed-width ``YYYYMMDD-HH`` label of the file name sorts like the hour
+    it names, so a string range on it comes first and discards most rows
+    cheaply; the exact test on the hour column follows. When the hour comes
+    from ``year``/``month``/``day``/``hour`` partition columns, Spark turns that
+    second test into partition pruning.
     """
-    col = F.col(source_file) if isinstance(source_file, str) else source_file
-    label = F.substring(F.substring_index(col, "pageviews-", -1), 1, 11)
+    label = F.substring(F.substring_index(source_file, "pageviews-", -1), 1, 11)
     cheap = (label >= F.lit(start.strftime("%Y%m%d-%H"))) & (label < F.lit(end.strftime("%Y%m%d-%H")))
-    hour = hour_of_file(col)
-    return cheap & (hour >= ntz_lit(start)) & (hour < ntz_lit(end))
+    return cheap & (views_hour >= ntz_lit(start)) & (views_hour < ntz_lit(end))
 
 
 def day_start(hour: Column) -> Column:

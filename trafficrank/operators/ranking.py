@@ -60,6 +60,24 @@ def top_pages(
     return ranked.select(*period_cols, "domain_code", "count_views", "page_title", name)
 
 
+def rank_table(totals: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """The rank every distinct total has in its group: 1 + the pages with a larger total.
+
+    Built from a histogram (pages per distinct total), so the window sorts the
+    distinct totals of a group rather than all its pages. View counts are
+    heavy-tailed and tie a lot, so even a group holding a large share of all
+    pages has few distinct totals. Null totals rank after every non-null one.
+    """
+    hist = totals.groupBy(*group_cols, "count_views").agg(F.count("*").alias("pages"))
+    before = (
+        Window.partitionBy(*group_cols)
+        .orderBy(F.col("count_views").desc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    rank = (F.lit(1) + F.coalesce(F.sum("pages").over(before), F.lit(0))).cast("int")
+    return hist.select(*group_cols, "count_views", rank.alias("domain_rank"))
+
+
 def report_order(period_cols: Sequence[str] = ()) -> list:
     """Order of rows inside a report file: domain, then views descending, then title."""
     return [
@@ -82,4 +100,4 @@ def top_pages_report(
     return top_pages(page_totals(clean, period_cols), n, period_cols, policy)
 
 
-__all__ = ["POLICIES", "REPORT_COLUMNS", "rank_pages", "top_pages", "top_pages_report", "report_order"]
+__all__ = ["POLICIES", "REPORT_COLUMNS", "rank_pages", "rank_table", "top_pages", "top_pages_report", "report_order"]

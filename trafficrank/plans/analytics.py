@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trafficrank.functions.periods import ntz_lit, parse_iso_param
 from trafficrank.operators.cleaning import drop_blacklisted, flag_blacklisted
-from trafficrank.operators.ranking import DEFAULT_TOP_N, top_pages
+from trafficrank.operators.ranking import DEFAULT_TOP_N, rank_table, top_pages
 from trafficrank.plans.history import clean_history, period_top_pages, period_totals
 from trafficrank.sources.tables import blacklist, history
 
@@ -79,15 +79,24 @@ def daily_vs_hourly_top_gap(spark: SparkSession, tables_dir: str, n: int = DEFAU
     clean = clean_history(spark, tables_dir)
     daily = _named_pages(daily_reports(clean, n))
     hourly = period_totals(clean, "hour").where(F.col("domain_code").isNotNull())
-    w = Window.partitionBy("period_start", "domain_code").orderBy(F.col("count_views").desc_nulls_last())
-    hourly_ranks = (
-        hourly.withColumn("hour_rank", F.rank().over(w))
-        .where(F.col("page_title").isNotNull())
-        .groupBy(F.col("period_start").cast("date").alias("day"), "domain_code", "page_title")
-        .agg(F.min("hour_rank").alias("best_hourly_rank"))
+    # Hourly ranks only for the pages of the daily reports, looked up in the
+    # rank table of each hour and domain instead of ranking every page.
+    ranks = rank_table(hourly, ["period_start", "domain_code"]).withColumnRenamed("domain_rank", "hour_rank")
+    candidates = hourly.withColumn("day", F.col("period_start").cast("date")).join(
+        daily.select("day", "domain_code", "page_title"), ["day", "domain_code", "page_title"], "left_semi"
+    )
+    r = ranks.alias("r")
+    c = candidates.alias("c")
+    looked_up = c.join(
+        r,
+        (F.col("c.period_start") == F.col("r.period_start"))
+        & (F.col("c.domain_code") == F.col("r.domain_code"))
+        & F.col("c.count_views").eqNullSafe(F.col("r.count_views")),
     )
+    best = looked_up.groupBy(F.col("c.day").alias("day"), F.col("c.domain_code").alias("domain_code"),
+                             F.col("c.page_title").alias("page_title")).agg(F.min("r.hour_rank").alias("best_hourly_rank"))
     return (
-        daily.join(hourly_ranks, ["day", "domain_code", "page_title"])
+        daily.join(best, ["day", "domain_code", "page_title"])
         .where(F.col("best_hourly_rank") > n)
         .select("day", "domain_code", "page_title", "count_views", "domain_rank", "best_hourly_rank")
     )

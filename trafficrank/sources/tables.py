@@ -57,5 +57,19 @@ def history(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFr
     return with_hour(read_table(spark, tables_dir, "pageviews", spread))
 
 
+def read_partitioned_views(spark: SparkSession, root: str) -> DataFrame:
+    """View rows stored as Parquet under ``year=/month=/day=/hour=`` folders, with their ``hour``.
+
+    This is the layout the ingest jobs write. The hour comes from the folder
+    names, so a filter on it prunes whole folders before any file is opened;
+    at scale this is how a one-hour run avoids scanning the history.
+    """
+    df = spark.read.parquet(root)
+    parts = ("year", "month", "day", "hour")
+    hour = F.make_timestamp_ntz(*[F.col(p).cast("int") for p in parts], F.lit(0), F.lit(0))
+    keep = [c for c in df.columns if c not in parts and c != "period_start"]
+    return df.select(*keep, hour.alias("hour"))
+
+
 def blacklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "blocked_pages")
