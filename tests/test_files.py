@@ -222,7 +222,11 @@ def test_hour_run_on_partitioned_history_prunes_and_matches(spark, data_root, sc
     from trafficrank.functions.periods import in_hours
 
     rows = part.where(in_hours(F.col("hour"), F.col("source_file"), hour, hour + dt.timedelta(hours=1)))
-    plan = rows._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "make_timestamp" in partition_filters
     out_a, out_b = os.path.join(scratch, "a"), os.path.join(scratch, "b")

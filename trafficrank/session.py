@@ -84,13 +84,6 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def delete_marker(spark: SparkSession, path: str) -> None:
-    """Remove one completion marker this library wrote earlier, if present."""
-    fs, p = _path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, False)
-
-
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _path(spark, path)
     fs.mkdirs(p)

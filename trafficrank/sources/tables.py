@@ -52,9 +52,32 @@ def with_period(views: DataFrame, grain: str, name: str = "period_start", hour_c
     return views.withColumn(name, period_of(F.col(hour_col), grain))
 
 
+# Most distinct hour files whose hours are shipped to every task; one file per
+# hour makes this more than a century of hourly files.
+MAX_BROADCAST_FILES = 1_000_000
+
+
+def file_hours(files: DataFrame, source_col: str = "source_file", name: str = "hour") -> DataFrame:
+    """One row per distinct file name with the hour it names, materialised once.
+
+    Parsing a file name into a timestamp costs about a microsecond; doing it
+    once per file instead of once per row turns it into a hash probe per row.
+    """
+    from trafficrank import session as _session
+    from trafficrank.operators.cleaning import bounded_broadcast
+
+    _session.work_root(files.sparkSession)
+    lookup = files.select(source_col).distinct().withColumn(name, hour_of_file(F.col(source_col)))
+    return bounded_broadcast(lookup.checkpoint(eager=True), MAX_BROADCAST_FILES)
+
+
 def history(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
-    """The stored page-view history with each row's hour."""
-    return with_hour(read_table(spark, tables_dir, "pageviews", spread))
+    """The stored page-view history with each row's hour (looked up per hour file)."""
+    path = f"{tables_dir.rstrip('/')}/pageviews.parquet"
+    raw = spark.read.parquet(path)
+    views = read_table(spark, tables_dir, "pageviews", spread)
+    hours = file_hours(raw)
+    return views.join(hours, "source_file", "left").select(*views.columns, "hour")
 
 
 def read_partitioned_views(spark: SparkSession, root: str) -> DataFrame:
