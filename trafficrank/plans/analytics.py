@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trafficrank import session
 from trafficrank.functions.periods import ntz_lit, parse_iso_param
 from trafficrank.operators.cleaning import drop_blacklisted, flag_blacklisted
 from trafficrank.operators.ranking import DEFAULT_TOP_N, rank_table, top_pages
@@ -76,9 +77,17 @@ def daily_vs_hourly_top_gap(spark: SparkSession, tables_dir: str, n: int = DEFAU
     hourly rank is 1 + the number of pages of the domain with a larger total in
     that hour.
     """
-    clean = clean_history(spark, tables_dir)
-    daily = _named_pages(daily_reports(clean, n))
-    hourly = period_totals(clean, "hour").where(F.col("domain_code").isNotNull())
+    # Daily totals are the sums of the uncut hourly totals, so one aggregation
+    # of the raw rows feeds both rankings; it is materialised once because
+    # three branches of the plan read it.
+    session.work_root(spark)
+    hourly = period_totals(clean_history(spark, tables_dir), "hour").checkpoint(eager=True)
+    daily_totals = hourly.groupBy(F.col("period_start").cast("date").cast("timestamp_ntz").alias("period_start"),
+                                  "domain_code", "page_title").agg(F.sum("count_views").alias("count_views"))
+    daily = _named_pages(
+        top_pages(daily_totals, n, ["period_start"]).withColumn("day", F.col("period_start").cast("date"))
+    )
+    hourly = hourly.where(F.col("domain_code").isNotNull())
     # Hourly ranks only for the pages of the daily reports, looked up in the
     # rank table of each hour and domain instead of ranking every page.
     ranks = rank_table(hourly, ["period_start", "domain_code"]).withColumnRenamed("domain_rank", "hour_rank")

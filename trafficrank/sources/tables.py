@@ -71,13 +71,18 @@ def file_hours(files: DataFrame, source_col: str = "source_file", name: str = "h
     return bounded_broadcast(lookup.checkpoint(eager=True), MAX_BROADCAST_FILES)
 
 
-def history(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
-    """The stored page-view history with each row's hour (looked up per hour file)."""
+def history_and_files(spark: SparkSession, tables_dir: str, spread: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The stored history with each row's hour, and the (source_file, hour) of every file in it."""
     path = f"{tables_dir.rstrip('/')}/pageviews.parquet"
     raw = spark.read.parquet(path)
     views = read_table(spark, tables_dir, "pageviews", spread)
     hours = file_hours(raw)
-    return views.join(hours, "source_file", "left").select(*views.columns, "hour")
+    return views.join(hours, "source_file", "left").select(*views.columns, "hour"), hours
+
+
+def history(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """The stored page-view history with each row's hour (looked up per hour file)."""
+    return history_and_files(spark, tables_dir, spread)[0]
 
 
 def read_partitioned_views(spark: SparkSession, root: str) -> DataFrame:
