@@ -73,7 +73,7 @@ def write_period_reports(
     root = output_root.rstrip("/")
     parts = partition_columns(F.col("period_start"), grain)
     part_names = ["year", "month", "day"] + (["hour"] if grain == "hour" else [])
-    framed = report.select(*parts, *order_columns(columns, report), "period_start")
+    framed = report.select(*parts, *columns, "period_start")
     (
         framed.repartition(*part_names)
         .sortWithinPartitions(*part_names, *order)
@@ -97,10 +97,6 @@ def write_period_reports(
     return dirs
 
 
-def order_columns(columns: Sequence[str], report: DataFrame) -> list[str]:
-    return [c for c in columns if c in report.columns]
-
-
 def _write_empty(spark: SparkSession, directory: str, columns: Sequence[str], compression: str, suffix: str) -> None:
     """A header-only report for a period without rows."""
     if session.glob(spark, f"{directory}/part-*"):

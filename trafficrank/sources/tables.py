@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trafficrank import session
 from trafficrank.functions.periods import hour_of_file, period_of
+from trafficrank.operators.cleaning import bounded_broadcast
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
@@ -63,10 +64,7 @@ def file_hours(files: DataFrame, source_col: str = "source_file", name: str = "h
     Parsing a file name into a timestamp costs about a microsecond; doing it
     once per file instead of once per row turns it into a hash probe per row.
     """
-    from trafficrank import session as _session
-    from trafficrank.operators.cleaning import bounded_broadcast
-
-    _session.work_root(files.sparkSession)
+    session.work_root(files.sparkSession)
     lookup = files.select(source_col).distinct().withColumn(name, hour_of_file(F.col(source_col)))
     return bounded_broadcast(lookup.checkpoint(eager=True), MAX_BROADCAST_FILES)
 
