@@ -16,6 +16,7 @@ from trafficrank.functions.periods import partition_columns, period_of
 from trafficrank.operators.cleaning import drop_blacklisted
 from trafficrank.operators.ranking import DEFAULT_TOP_N, POLICIES, top_pages
 from trafficrank.operators.totals import page_totals
+from trafficrank.plans.ingest import range_by
 from trafficrank.sources.tables import blacklist, history
 
 
@@ -97,8 +98,9 @@ def clean_view_history(spark: SparkSession, tables_dir: str, output_root: str |
     root = output_root or session.fresh_dir(spark, "clean-history")
     parts = partition_columns(F.col("hour"), "hour")
     (
-        clean.select(*columns, *parts)
+        range_by(clean, "hour").select(*columns, *parts)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", 5_000_000)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month", "day", "hour")
         .parquet(root)

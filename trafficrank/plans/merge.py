@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trafficrank import session
 from trafficrank.operators.cleaning import drop_blacklisted
-from trafficrank.plans.ingest import parse_landed
+from trafficrank.plans.ingest import MAX_RECORDS_PER_FILE, parse_landed, range_by
 from trafficrank.sources.tables import blacklist, read_table, with_hour
 
 TABLE_SCHEMA = (
@@ -72,7 +72,8 @@ def merge_hours(spark: SparkSession, root: str, views: DataFrame, blocked: DataF
     # The new state of the touched days no longer depends on the files it replaces.
     state = pages.unionByName(hours).checkpoint(eager=True)
     (
-        state.repartition("day").write.mode("overwrite")
+        range_by(state, "day").write.mode("overwrite")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(root)
