@@ -24,3 +24,24 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     formatted = report._jdf.queryExecution().executedPlan().toString()
     assert "total_response_size" not in formatted.split("ReadSchema")[1].split("\n")[0]
     assert "landed_at" not in formatted
+
+
+BAD_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
+
+
+def test_history_plans_have_no_cross_joins_or_python(spark, data_root):
+    from trafficrank.plans import analytics, audits, forecasting, history, requests, sketches
+
+    tables = str(data_root / "sf0.001")
+    plans = [
+        history.top_pages_every_hour, history.weekly_top_pages, history.hourly_page_totals, history.rank_in_domain,
+        analytics.daily_rank_movers, analytics.daily_new_entrants, analytics.daily_vs_hourly_top_gap,
+        analytics.rank_policy_row_counts, analytics.domain_top_share, analytics.daily_top_set_stability,
+        analytics.hourly_spike_pages, analytics.hour_of_day_profile, analytics.stage_row_counts,
+        audits.unused_blacklist_pairs, audits.incomplete_days, audits.report_root_audit,
+        requests.request_work_plan, sketches.approx_distinct_pages, sketches.approx_heavy_hitters,
+        forecasting.ewma_trending_pages, forecasting.forecast_domain_hourly_views,
+    ]
+    for fn in plans:
+        plan = _plan(fn(spark, tables))
+        assert not [b for b in BAD_NODES if b in plan], fn.__name__
