@@ -68,3 +68,14 @@ def test_hours_ignore_session_zone(spark, zone):
 def test_unnamed_file_has_no_hour(spark):
     df = spark.createDataFrame([("notes.txt",), ("pageviews-20241399-990000.gz",)], "f string")
     assert [r.h for r in df.select(hour_of_file(F.col("f")).alias("h")).collect()] == [None, None]
+
+
+def test_default_run_time_is_a_day_ago_in_utc():
+    from trafficrank.functions.periods import day_param, hour_param
+
+    # An aware clock in another zone: 2024-03-07 01:30 at +02:00 is 2024-03-06 23:30 UTC.
+    def clock():
+        return dt.datetime(2024, 3, 7, 1, 30, tzinfo=dt.timezone(dt.timedelta(hours=2)))
+
+    assert hour_param(None, clock) == dt.datetime(2024, 3, 5, 23)
+    assert day_param(None, clock) == dt.datetime(2024, 3, 5)

@@ -191,11 +191,27 @@ def parse_iso_param(text: str | dt.datetime) -> dt.datetime:
     return value
 
 
-def hour_param(at: str | dt.datetime) -> dt.datetime:
-    return parse_iso_param(at).replace(minute=0, second=0, microsecond=0)
+def default_run_time(clock=None) -> dt.datetime:
+    """The time a run covers when none is given: 24 hours before now, in UTC.
+
+    ``clock`` returns the current time (aware, or naive UTC); tests inject one.
+    """
+    now = clock() if clock is not None else dt.datetime.now(dt.timezone.utc)
+    if now.tzinfo is not None:
+        now = now.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return now - dt.timedelta(hours=24)
+
+
+def hour_param(at: str | dt.datetime | None, clock=None) -> dt.datetime:
+    """The hour holding ``at`` (minutes and seconds dropped); 24 hours ago when ``at`` is None."""
+    value = default_run_time(clock) if at is None else parse_iso_param(at)
+    return value.replace(minute=0, second=0, microsecond=0)
 
 
-def day_param(date: str | dt.date | dt.datetime) -> dt.datetime:
+def day_param(date: str | dt.date | dt.datetime | None, clock=None) -> dt.datetime:
+    """Midnight of ``date``; of the date 24 hours ago when ``date`` is None."""
+    if date is None:
+        date = default_run_time(clock)
     if isinstance(date, dt.datetime):
         return date.replace(hour=0, minute=0, second=0, microsecond=0)
     if isinstance(date, dt.date):

@@ -10,7 +10,11 @@ from trafficrank.functions.periods import hour_of_file, period_of
 from trafficrank.operators.cleaning import bounded_broadcast
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
+# Below this size a table is too small for spreading its scan to pay off.
+MIN_SPREAD_BYTES = 1 << 20
+
+
+def spread_small_scan(df: DataFrame, path: str | None = None) -> DataFrame:
     """Split a scan that arrives in fewer tasks than the cluster has cores.
 
     A Parquet file is split by row group, so a small table stored as one row
@@ -21,26 +25,24 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     splits and is left as it is.
 
     Filters cannot move below the spread, so plans that keep only a small
-    slice (one hour, one day) read without it and filter first.
+    slice (one hour, one day) read without it and filter first. Tables under
+    ``MIN_SPREAD_BYTES`` (the size is only asked for when the scan is small)
+    are not worth a shuffle and are left as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
+    if path is not None and session.size_of(df.sparkSession, path) < MIN_SPREAD_BYTES:
+        return df
     pos = "_row_position"
     return df.withColumn(pos, F.monotonically_increasing_id()).repartition(cores, pos).drop(pos)
 
 
-# Below this size a table is too small for spreading its scan to pay off.
-MIN_SPREAD_BYTES = 1 << 20
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
     """The Parquet table ``name`` stored in ``tables_dir``."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     df = spark.read.parquet(path)
-    if spread and session.size_of(spark, path) >= MIN_SPREAD_BYTES:
-        return spread_small_scan(df)
-    return df
+    return spread_small_scan(df, path) if spread else df
 
 
 def with_hour(views: DataFrame, name: str = "hour", source_col: str = "source_file") -> DataFrame:
