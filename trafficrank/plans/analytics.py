@@ -37,7 +37,7 @@ def _shifted(report: DataFrame, alias: str) -> DataFrame:
 
 def daily_rank_movers(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Pages in a domain's daily report on two consecutive dates, with how far the rank moved."""
-    today = _named_pages(daily_reports(clean_history(spark, tables_dir), n))
+    today = session.materialise(_named_pages(daily_reports(clean_history(spark, tables_dir), n)))
     before = _shifted(today, "prev_rank")
     both = today.join(before, ["day", "domain_code", "page_title"])
     return both.select(
@@ -56,7 +56,7 @@ def daily_new_entrants(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TO
     Only dates whose previous date has any rows in the history are compared.
     """
     raw = history(spark, tables_dir)
-    today = _named_pages(daily_reports(drop_from(raw, spark, tables_dir), n))
+    today = session.materialise(_named_pages(daily_reports(drop_from(raw, spark, tables_dir), n)))
     before = _shifted(today, "prev_rank")
     days_with_rows = raw.select(F.date_add(F.col("hour").cast("date"), 1).alias("day")).distinct()
     fresh = today.join(before, ["day", "domain_code", "page_title"], "left_anti")
@@ -80,8 +80,7 @@ def daily_vs_hourly_top_gap(spark: SparkSession, tables_dir: str, n: int = DEFAU
     # Daily totals are the sums of the uncut hourly totals, so one aggregation
     # of the raw rows feeds both rankings; it is materialised once because
     # three branches of the plan read it.
-    session.work_root(spark)
-    hourly = period_totals(clean_history(spark, tables_dir), "hour").checkpoint(eager=True)
+    hourly = session.materialise(period_totals(clean_history(spark, tables_dir), "hour"))
     daily_totals = hourly.groupBy(F.col("period_start").cast("date").cast("timestamp_ntz").alias("period_start"),
                                   "domain_code", "page_title").agg(F.sum("count_views").alias("count_views"))
     daily = _named_pages(
@@ -139,7 +138,7 @@ def rank_policy_row_counts(spark: SparkSession, tables_dir: str, n: int = DEFAUL
     larger total than a kept page is kept, so the ranks are computed inside
     the dense top-n, which Spark trims per task before the shuffle.
     """
-    totals = period_totals(clean_history(spark, tables_dir), "day")
+    totals = session.materialise(period_totals(clean_history(spark, tables_dir), "day"))
     dense = top_pages(totals, n, ["period_start"], "dense")
     w = Window.partitionBy("period_start", "domain_code").orderBy(F.col("count_views").desc_nulls_last())
     sizes = (
@@ -181,7 +180,9 @@ def long_tail_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def domain_top_share(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Share of each domain's daily views that its top-n report holds."""
-    totals = period_totals(clean_history(spark, tables_dir), "day").where(F.col("domain_code").isNotNull())
+    totals = session.materialise(
+        period_totals(clean_history(spark, tables_dir), "day").where(F.col("domain_code").isNotNull())
+    )
     all_views = totals.groupBy("period_start", "domain_code").agg(F.sum("count_views").alias("total_views"))
     top = (
         top_pages(totals, n, ["period_start"])
@@ -200,7 +201,9 @@ def domain_top_share(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_
 
 def daily_top_set_stability(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Jaccard index of each domain's report titles on a date and on the date before."""
-    daily = _named_pages(daily_reports(clean_history(spark, tables_dir), n)).select("day", "domain_code", "page_title")
+    daily = session.materialise(
+        _named_pages(daily_reports(clean_history(spark, tables_dir), n)).select("day", "domain_code", "page_title")
+    )
     sizes = daily.groupBy("day", "domain_code").agg(F.count("*").alias("size"))
     prev_sizes = sizes.select(F.date_add("day", 1).alias("day"), "domain_code", F.col("size").alias("prev_size"))
     kept = (

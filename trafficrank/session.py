@@ -126,3 +126,14 @@ def size_of(spark: SparkSession, path: str) -> int:
     """Total bytes of the files below ``path``."""
     fs, p = _path(spark, path)
     return int(fs.getContentSummary(p).getLength())
+
+
+def materialise(df):
+    """``df`` computed once and stored under the shared checkpoint folder.
+
+    For intermediate results that several branches of a plan read: they are
+    computed once instead of once per branch, and a lost executor costs a
+    re-read rather than a recomputation from the raw tables.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
