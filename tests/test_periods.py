@@ -23,6 +23,8 @@ TYPED = [
     ("2024-03-11T15:00:00+09:00", dt.datetime(2024, 3, 11, 6)),
     ("2024-03-04T19:00:00-05:00", dt.datetime(2024, 3, 5, 0)),
     ("2024-03-05T18:00:00+00:00", dt.datetime(2024, 3, 5, 18)),
+    ("2024-03-10T07:30:00+05:00", dt.datetime(2024, 3, 10, 2, 30)),
+    ("2024-03-10T02:15:45", dt.datetime(2024, 3, 10, 2, 15, 45)),
     ("2024-02-30T10:00:00", None),
     ("", None),
     ("yesterday", None),
@@ -30,9 +32,14 @@ TYPED = [
 ]
 
 
-def test_parse_typed_times(spark):
-    df = spark.createDataFrame([(t,) for t, _ in TYPED], "t string")
-    got = [r.v for r in df.select(parse_iso_utc(F.col("t")).alias("v")).collect()]
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_parse_typed_times(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([(t,) for t, _ in TYPED], "t string")
+        got = [r.v for r in df.select(parse_iso_utc(F.col("t")).alias("v")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [v for _, v in TYPED]
     for text, value in TYPED:
         if value is not None:
@@ -79,3 +86,23 @@ def test_default_run_time_is_a_day_ago_in_utc():
 
     assert hour_param(None, clock) == dt.datetime(2024, 3, 5, 23)
     assert day_param(None, clock) == dt.datetime(2024, 3, 5)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_hour_arithmetic_ignores_daylight_saving(spark, zone):
+    from trafficrank.functions.periods import epoch_micros, from_hour_index, hour_index
+
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([("2024-03-10 01:00:00", "2024-03-10 04:00:00")], "a string, b string").select(
+            F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b")
+        )
+        row = df.select(
+            (hour_index(F.col("b")) - hour_index(F.col("a"))).alias("hours"),
+            from_hour_index(hour_index(F.col("a")) + 1).alias("next"),
+            ((epoch_micros(F.col("b")) - epoch_micros(F.col("a"))) / 60_000_000).alias("minutes"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row.hours == 3 and row.minutes == 180
+    assert row.next == dt.datetime(2024, 3, 10, 2)

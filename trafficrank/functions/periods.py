@@ -85,6 +85,42 @@ def period_of(hour: Column, grain: str) -> Column:
     raise ValueError(f"unknown grain {grain!r}; expected one of {GRAINS}")
 
 
+def _epoch_days(ts: Column) -> Column:
+    return F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+
+
+def hour_index(ts: Column) -> Column:
+    """Whole hours since 1970-01-01 00:00 of a ``TIMESTAMP_NTZ``, read from its fields.
+
+    Arithmetic on ``TIMESTAMP_NTZ`` values (``timestamp_diff``,
+    ``timestamp_add``) goes through the session time zone and is off by an hour
+    around a daylight-saving jump; counting from the date and the hour is not.
+    """
+    return _epoch_days(ts) * 24 + F.hour(ts)
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``TIMESTAMP_NTZ``, free of the session time zone."""
+    whole_minutes = hour_index(ts) * 60 + F.minute(ts)
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return whole_minutes * 60_000_000 + (seconds * 1_000_000).cast("long")
+
+
+def from_minute_index(minutes: Column, seconds: Column | None = None) -> Column:
+    """The ``TIMESTAMP_NTZ`` that many minutes after 1970-01-01 00:00 (plus ``seconds``)."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(minutes / 1440).cast("int"))
+    in_day = F.pmod(minutes, F.lit(1440))
+    sec = seconds if seconds is not None else F.lit(0)
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day), (in_day / 60).cast("int"), (in_day % 60).cast("int"), sec
+    )
+
+
+def from_hour_index(hours: Column) -> Column:
+    """The ``TIMESTAMP_NTZ`` that many hours after 1970-01-01 00:00."""
+    return from_minute_index(hours * 60)
+
+
 def file_of_hour(hour: Column) -> Column:
     """The hour-file name for an hour, the inverse of :func:`hour_of_file`."""
     y, m, d, h = F.year(hour), F.month(hour), F.dayofmonth(hour), F.hour(hour)
@@ -112,21 +148,6 @@ def partition_columns(period: Column, grain: str) -> list[Column]:
     return cols
 
 
-def hours_between(start: Column, end: Column) -> Column:
-    """Every hour start in ``[start, end)``; empty when ``end`` is not after ``start``."""
-    last = F.timestamp_add("HOUR", F.lit(-1), end)
-    return F.when(end > start, F.sequence(start, last, F.expr("INTERVAL 1 HOUR"))).otherwise(
-        F.array().cast("array<timestamp_ntz>")
-    )
-
-
-def days_between(start: Column, end: Column) -> Column:
-    last = F.timestamp_add("DAY", F.lit(-1), end)
-    return F.when(end > start, F.sequence(start, last, F.expr("INTERVAL 1 DAY"))).otherwise(
-        F.array().cast("array<timestamp_ntz>")
-    )
-
-
 # ISO date-times as typed by people: "2024-03-06T14:37:00", "2024-03-06 14", "...+09:00".
 ISO_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2})(?::(\d{2})(?::(\d{2})(?:\.\d+)?)?)?"
@@ -158,8 +179,9 @@ def parse_iso_utc(text: Column) -> Column:
     ).otherwise(
         sign * (F.substring(digits, 2, 2).cast("int") * 60 + F.substring(digits, 4, 2).cast("int"))
     )
-    return F.when(ok & (num(4, 0) < 24) & (num(5, 0) < 60) & (num(6, 0) < 60),
-                  F.timestamp_add("MINUTE", -off_min, local))
+    valid = ok & local.isNotNull() & (num(4, 0) < 24) & (num(5, 0) < 60) & (num(6, 0) < 60)
+    minutes = hour_index(local) * 60 + F.minute(local) - off_min
+    return F.when(valid, from_minute_index(minutes, num(6, 0)))
 
 
 def truncate_hour(ts: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficrank import session
-from trafficrank.functions.periods import ntz_lit, parse_iso_param
+from trafficrank.functions.periods import hour_index, ntz_lit, parse_iso_param
 from trafficrank.operators.cleaning import drop_blacklisted, flag_blacklisted
 from trafficrank.operators.ranking import DEFAULT_TOP_N, rank_table, top_pages
 from trafficrank.plans.history import clean_history, period_top_pages, period_totals
@@ -281,8 +281,7 @@ def hourly_spike_pages(
     totals = period_totals(clean_history(spark, tables_dir), "hour").where(
         F.col("domain_code").isNotNull() & F.col("page_title").isNotNull()
     )
-    secs = F.col("period_start").cast("timestamp").cast("long")
-    w = Window.partitionBy("domain_code", "page_title").orderBy(secs).rangeBetween(-24 * 3600, -1)
+    w = Window.partitionBy("domain_code", "page_title").orderBy(hour_index(F.col("period_start"))).rangeBetween(-24, -1)
     with_prev = totals.withColumn(
         "prev_avg", F.coalesce(F.sum("count_views").over(w), F.lit(0)).cast("double") / 24.0
     )

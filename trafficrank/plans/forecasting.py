@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trafficrank.functions.periods import ntz_lit, parse_iso_param
+from trafficrank.functions.periods import from_hour_index, hour_index, ntz_lit, parse_iso_param
 from trafficrank.operators.ranking import DEFAULT_TOP_N
 from trafficrank.plans.history import clean_history
 
@@ -29,7 +29,7 @@ def ewma_scores(clean: DataFrame, first_hour: dt.datetime, last_hour: dt.datetim
     hourly = rows.groupBy("domain_code", "page_title", "hour").agg(
         F.coalesce(F.sum("count_views"), F.lit(0)).alias("v")
     )
-    age = F.timestamp_diff("HOUR", F.col("hour"), ntz_lit(last_hour))
+    age = hour_index(ntz_lit(last_hour)) - hour_index(F.col("hour"))
     weight = F.lit(alpha) * F.pow(F.lit(1.0 - alpha), age)
     return hourly.groupBy("domain_code", "page_title").agg(F.sum(weight * F.col("v")).alias("score"))
 
@@ -81,8 +81,9 @@ def forecast_domain_hourly_views(spark: SparkSession, tables_dir: str, days: int
     """
     views = domain_hour_views(spark, tables_dir)
     last_hour = views.select(F.max("period_start")).scalar()
-    joined = views.withColumn("forecast_hour", F.timestamp_add("HOUR", F.lit(1), last_hour))
-    age = F.timestamp_diff("HOUR", F.col("period_start"), F.col("forecast_hour"))
+    target = hour_index(last_hour) + 1
+    joined = views.withColumn("forecast_hour", from_hour_index(target))
+    age = target - hour_index(F.col("period_start"))
     same_slot = (age % 24 == 0) & (age <= 24 * days)
     window = age <= 24 * days
     recent = age <= 24

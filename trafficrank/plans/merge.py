@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficrank import session
+from trafficrank.functions.periods import epoch_micros
 from trafficrank.operators.cleaning import drop_blacklisted
 from trafficrank.plans.ingest import MAX_RECORDS_PER_FILE, parse_landed, range_by
 from trafficrank.sources.tables import blacklist, read_table, with_hour
@@ -105,10 +106,10 @@ def daily_totals_merge(
     merge_hours(spark, root, with_hour(read_table(spark, tables_dir, "pageviews")), blocked)
     landed = read_table(spark, tables_dir, "landing_lines")
     views = parse_landed(landed.select("source_file", "line", "landed_at")).withColumnRenamed("period_start", "hour")
-    arrivals = landed.select(F.percentile_approx(F.col("landed_at").cast("timestamp").cast("long"),
+    arrivals = landed.select(F.percentile_approx(epoch_micros(F.col("landed_at")),
                                                  [i / landing_batches for i in range(1, landing_batches)]).alias("cuts"))
     cuts = arrivals.first()["cuts"] or []
-    files = landed.groupBy("source_file").agg(F.min(F.col("landed_at").cast("timestamp").cast("long")).alias("t"))
+    files = landed.groupBy("source_file").agg(F.min(epoch_micros(F.col("landed_at"))).alias("t"))
     for cut in cuts:
         early = files.where(F.col("t") <= cut).select("source_file")
         merge_hours(spark, root, views.join(early, "source_file", "left_semi"), blocked)
