@@ -45,3 +45,22 @@ def test_history_plans_have_no_cross_joins_or_python(spark, data_root):
     for fn in plans:
         plan = _plan(fn(spark, tables))
         assert not [b for b in BAD_NODES if b in plan], fn.__name__
+
+
+def test_period_filter_reaches_the_parquet_reader(spark, data_root):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from trafficrank.functions.periods import in_hours
+    from trafficrank.sources.tables import history
+
+    views = history(spark, str(data_root / "sf0.001"), spread=False)
+    hour = dt.datetime(2024, 3, 6, 14)
+    rows = views.where(in_hours(F.col("hour"), F.col("source_file"), hour, hour + dt.timedelta(hours=1)))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = _plan(rows)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "StringContains(source_file,pageviews-20240306-14)" in plan
