@@ -105,35 +105,44 @@ def forecast_domain_hourly_views(spark: SparkSession, tables_dir: str, days: int
 
 
 def domain_traffic_anomalies(
-    spark: SparkSession, tables_dir: str, threshold: float = 5.0, min_deviation: int = 100
+    spark: SparkSession, tables_dir: str, threshold: float = 3.5, min_deviation: int = 100
 ) -> DataFrame:
     """Hours whose views depart sharply from the domain's usual level at that hour of day.
 
-    The usual level is the median of the domain's hourly views at the same
-    hour of day over its history, and the spread is the median absolute
-    deviation (scaled to a standard deviation); an hour is flagged when it lies
-    more than ``threshold`` spreads and at least ``min_deviation`` views away.
+    Hourly views are heavy-tailed, so the comparison is made on ``log1p(views)``:
+    the usual level is the median of that value over the domain's history at
+    the same hour of day, the spread its median absolute deviation, and the
+    score the modified z-score ``0.6745 * (x - median) / MAD``. An hour is
+    flagged when the score exceeds ``threshold`` in size and the views differ
+    from the usual level by at least ``min_deviation``. Medians are
+    approximate percentiles, so no domain's history is gathered in one task.
     """
     views = domain_hour_views(spark, tables_dir).withColumn("slot", F.hour("period_start"))
+    views = views.withColumn("x", F.log1p(F.greatest(F.col("views"), F.lit(0)).cast("double")))
     median = views.groupBy("domain_code", "slot").agg(
-        F.percentile_approx("views", 0.5, 10_000).alias("expected_views"), F.count("*").alias("slot_hours")
+        F.percentile_approx("x", 0.5, 10_000).alias("x_median"), F.count("*").alias("slot_hours")
     )
     with_med = views.join(median, ["domain_code", "slot"])
     mad = with_med.groupBy("domain_code", "slot").agg(
-        F.percentile_approx(F.abs(F.col("views") - F.col("expected_views")), 0.5, 10_000).alias("mad")
+        F.percentile_approx(F.abs(F.col("x") - F.col("x_median")), 0.5, 10_000).alias("x_mad")
     )
     scored = with_med.join(mad, ["domain_code", "slot"])
-    spread = F.greatest(F.col("mad") * 1.4826, F.lit(1.0))
-    dev = F.col("views") - F.col("expected_views")
+    score = F.lit(0.6745) * (F.col("x") - F.col("x_median")) / F.greatest(F.col("x_mad"), F.lit(0.05))
+    expected = F.round(F.expm1(F.col("x_median"))).cast("bigint")
     return (
-        scored.withColumn("score", dev / spread)
-        .where((F.abs(F.col("score")) > threshold) & (F.abs(dev) >= min_deviation) & (F.col("slot_hours") >= 3))
+        scored.withColumn("score", score)
+        .withColumn("expected_views", expected)
+        .where(
+            (F.abs(F.col("score")) > threshold)
+            & (F.abs(F.col("views") - F.col("expected_views")) >= min_deviation)
+            & (F.col("slot_hours") >= 3)
+        )
         .select(
             "period_start",
             "domain_code",
             "views",
             "expected_views",
             F.round("score", 3).alias("score"),
-            F.when(dev > 0, F.lit("spike")).otherwise(F.lit("drop")).alias("direction"),
+            F.when(F.col("views") > F.col("expected_views"), F.lit("spike")).otherwise(F.lit("drop")).alias("direction"),
         )
     )
