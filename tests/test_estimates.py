@@ -124,3 +124,32 @@ def test_stage_views_are_registered_for_sql(spark, tables):
     assert set(summary) == set(analytics.STAGE_VIEWS)
     assert spark.sql("SELECT COUNT(*) FROM pageviews_clean").first()[0] == summary["pageviews_clean"]
     assert summary["pageviews_clean"] <= summary["pageviews_raw"]
+
+
+def _tables(spark, folder: str, rows: list[tuple]) -> str:
+    """A table folder with the given (hour file, domain, title, views) rows and an empty blacklist."""
+    views = spark.createDataFrame(rows, "source_file string, domain_code string, page_title string, count_views long")
+    views.write.parquet(f"{folder}/pageviews.parquet")
+    spark.createDataFrame([], "domain_code string, page_title string").write.parquet(f"{folder}/blocked_pages.parquet")
+    return folder
+
+
+def test_trending_scores_that_differ_slightly_are_no_tie(spark, scratch):
+    from trafficrank.plans.forecasting import ewma_trending_pages
+
+    name = "2024/2024-03/pageviews-202403{}0000.gz"
+    big = 10**12
+    rows = [(name.format("14-23"), "a", "Early", big), (name.format("14-23"), "a", "Late", big + 1)]
+    rows += [(name.format(h), "b", page, 7) for page in ("Two", "One") for h in ("14-20", "14-22")]
+    got = ewma_trending_pages(spark, _tables(spark, scratch + "/t", rows)).collect()
+    ranks = {(r.domain_code, r.page_title): r.trend_rank for r in got}
+    assert ranks == {("a", "Late"): 1, ("a", "Early"): 2, ("b", "One"): 1, ("b", "Two"): 2}
+
+
+def test_long_tail_share_keeps_domains_without_titles(spark, scratch):
+    from trafficrank.plans.analytics import long_tail_share
+
+    file = "2024/2024-03/pageviews-20240301-050000.gz"
+    rows = [(file, "a", None, 1), (file, "b", "x", 1), (file, "b", "y", 2), (file, "b", None, 1)]
+    got = {r.domain_code: (r.pages, r.single_view_pages, r.single_share) for r in long_tail_share(spark, _tables(spark, scratch + "/t", rows)).collect()}
+    assert got == {"a": (0, 0, 0.0), "b": (2, 1, 0.5)}

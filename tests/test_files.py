@@ -6,13 +6,15 @@ import datetime as dt
 import glob
 import gzip
 import os
+import urllib.error
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import as_bag
 from trafficrank.functions.periods import hour_file_name
-from trafficrank.plans.jobs import MissingInputError, run_backfill, run_period_report
+from trafficrank.plans.jobs import MissingInputError, report_from_files, run_backfill, run_period_report
 from trafficrank.schemas import BLACKLIST
 from trafficrank.sinks.reports import MixedGrainError
 from trafficrank.sources.files import read_blacklist_file, read_hour_files
@@ -216,7 +218,7 @@ def test_hour_run_on_partitioned_history_prunes_and_matches(spark, data_root, sc
     stored = os.path.join(scratch, "stored")
     clean_view_history(spark, tables, output_root=stored)
     part = read_partitioned_views(spark, stored)
-    flat = history(spark, tables, spread=False)
+    flat = history(spark, tables)
     blocked = read_table(spark, tables, "blocked_pages")
     hour = dt.datetime(2024, 3, 6, 14)
     from trafficrank.functions.periods import in_hours
@@ -234,3 +236,37 @@ def test_hour_run_on_partitioned_history_prunes_and_matches(spark, data_root, sc
     b = run_period_report(spark, flat, blocked, list_report_root(spark, out_b), out_b, hour, "hour")
     assert a.count() > 0
     assert as_bag(a.collect()) == as_bag(b.collect())
+
+
+def test_run_from_files_skips_fails_and_reruns(spark, scratch):
+    root, out = _source(scratch, LINES), os.path.join(scratch, "out")
+    blacklist_file = os.path.join(scratch, "blacklist.txt")
+    with open(blacklist_file, "w", encoding="utf-8") as f:
+        f.write("xx Hidden\n")
+    first = report_from_files(spark, root, blacklist_file, out, "2024-01-15T10:20:00", n=1)
+    assert as_bag(first.collect()) == as_bag([("xx", 9, "Alpha", 1), ("yy", 7, "Hidden", 1)])
+    # Done: skipped although the source is gone.
+    gone = os.path.join(scratch, "nowhere")
+    assert report_from_files(spark, gone, blacklist_file, out, "2024-01-15T10:50:00").count() == 0
+    with pytest.raises(FileNotFoundError):
+        report_from_files(spark, root, blacklist_file, out, "2024-01-15T12:00:00")
+    with pytest.raises(FileNotFoundError):
+        report_from_files(spark, root, blacklist_file, os.path.join(scratch, "days"), "2024-01-15", "day")
+    assert not os.path.exists(os.path.join(scratch, "days"))
+    again = report_from_files(spark, root, blacklist_file, out, "2024-01-15T10:00:00", n=2, force=True)
+    assert again.count() == 5
+
+
+def test_fetch_tells_missing_from_failed(scratch, monkeypatch):
+    from trafficrank.sources import fetch
+
+    def answer(url, timeout):
+        raise urllib.error.HTTPError(url, 404 if "gone" in url else 500, "no", None, None)
+
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", answer)
+    urls = ["http://host.invalid/gone.gz", "http://host.invalid/broken.gz", "odd://host/a.gz", os.path.join(scratch, "none.gz")]
+    frame = pd.DataFrame({"source_url": urls, "dest_path": [os.path.join(scratch, "to", str(i)) for i in range(4)]})
+    (out,) = fetch._copy_partition(iter([frame]))
+    assert list(out["status"]) == ["missing", "failed", "failed", "missing"]
+    assert "odd" in out["error"][2]
+    assert os.listdir(os.path.join(scratch, "to")) == []

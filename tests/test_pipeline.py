@@ -80,9 +80,10 @@ def test_sum_skips_null_counts_and_groups_null_keys(spark):
 
 
 def test_ranking_accepts_extra_columns(spark):
-    rows = [("fr.m", "A", 9, 0), ("fr.m", "B", 5, 0), ("fr.m", "C", 1, 0), ("fr.m", "D", 1, 0),
-            ("de.m", "E", 16, 0), ("de.m", "F", 10, 0), ("de.m", "G", 10, 0), ("de.m", "H", 2, 0)]
-    ranked = rank_pages(spark.createDataFrame(rows, VIEWS))
-    got = sorted((r.domain_code, r.count_views, r.domain_rank) for r in ranked.collect())
-    assert [g[2] for g in got if g[0] == "fr.m"] == [3, 3, 2, 1]
-    assert [g[2] for g in got if g[0] == "de.m"] == [4, 2, 2, 1]
+    # Ties at the top, in the middle and at the end; the last column isn't ranked.
+    views = {"news": [40, 40, 40, 7], "maps": [3], "wiki": [90, 25, 25, 12, 12, 1]}
+    rows = [(site, f"{site}-{i}", n, 100 - i) for site, counts in views.items() for i, n in enumerate(counts)]
+    ranks: dict[str, list[int]] = {}
+    for row in rank_pages(spark.createDataFrame(rows, VIEWS)).orderBy("domain_rank").collect():
+        ranks.setdefault(row.domain_code, []).append(row.domain_rank)
+    assert ranks == {"news": [1, 1, 1, 4], "maps": [1], "wiki": [1, 2, 2, 4, 4, 6]}
\ No newline at end of file

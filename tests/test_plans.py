@@ -55,7 +55,7 @@ def test_period_filter_reaches_the_parquet_reader(spark, data_root):
     from trafficrank.functions.periods import in_hours
     from trafficrank.sources.tables import history
 
-    views = history(spark, str(data_root / "sf0.001"), spread=False)
+    views = history(spark, str(data_root / "sf0.001"))
     hour = dt.datetime(2024, 3, 6, 14)
     rows = views.where(in_hours(F.col("hour"), F.col("source_file"), hour, hour + dt.timedelta(hours=1)))
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
@@ -63,4 +63,22 @@ def test_period_filter_reaches_the_parquet_reader(spark, data_root):
         plan = _plan(rows)
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert "StringContains(source_file,pageviews-20240306-14)" in plan
+    assert "GreaterThanOrEqual(source_file,2024/2024-03/pageviews-20240306-140000.gz)" in plan
+
+
+def test_a_long_range_still_reaches_the_reader(spark, data_root):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from trafficrank.functions.periods import in_hours
+    from trafficrank.sources.tables import history
+
+    start = dt.datetime(2024, 1, 15)
+    rows = history(spark, str(data_root / "sf0.001")).where(in_hours(F.col("hour"), F.col("source_file"), start, start + dt.timedelta(days=60)))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = _plan(rows)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "LessThan(source_file,2024/2024-03/pageviews-20240315-000000.gz)" in plan

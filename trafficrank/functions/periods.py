@@ -46,38 +46,13 @@ def hour_of_file(source_file: Column | str) -> Column:
 def in_hours(views_hour: Column, source_file: Column, start: dt.datetime, end: dt.datetime) -> Column:
     """Whether a row's hour lies in ``[start, end)``.
 
-    The fixed-width ``YYYYMMDD-HH`` label of the file name sorts like the hour
-    it names, so a string range on it comes first and discards most rows
-    cheaply; the exact test on the hour column follows. When the hour comes
-    from ``year``/``month``/``day``/``hour`` partition columns, Spark turns that
-    second test into partition pruning.
+    File names sort like the hours they name, so a plain range on the name comes first. The
+    Parquet reader gets that range, however long it is, and skips row groups outside it. The exact
+    test on the hour follows; when the hour comes from ``year``/``month``/``day``/``hour`` partition
+    columns, Spark turns that test into partition pruning.
     """
-    label = F.substring(F.substring_index(source_file, "pageviews-", -1), 1, 11)
-    cheap = (label >= F.lit(start.strftime("%Y%m%d-%H"))) & (label < F.lit(end.strftime("%Y%m%d-%H")))
-    return _file_name_filter(source_file, start, end) & cheap & (views_hour >= ntz_lit(start)) & (views_hour < ntz_lit(end))
-
-
-# Longest range, in days, for which the file names are matched one date at a time.
-_MAX_NAMED_DAYS = 31
-
-
-def _file_name_filter(source_file: Column, start: dt.datetime, end: dt.datetime) -> Column:
-    """A plain substring test on the file name that the Parquet reader can evaluate.
-
-    Spark pushes ``contains`` down to Parquet, where it can skip row groups
-    whose file names hold none of the wanted labels; the exact tests follow.
-    """
-    if end - start == dt.timedelta(hours=1):
-        return source_file.contains("pageviews-" + start.strftime("%Y%m%d-%H"))
-    first = start.date()
-    last = (end - dt.timedelta(microseconds=1)).date()
-    days = (last - first).days + 1
-    if days > _MAX_NAMED_DAYS:
-        return F.lit(True)
-    test = F.lit(False)
-    for i in range(days):
-        test = test | source_file.contains("pageviews-" + (first + dt.timedelta(days=i)).strftime("%Y%m%d-"))
-    return test
+    named = (source_file >= hour_file_name(start)) & (source_file < hour_file_name(end))
+    return named & (views_hour >= ntz_lit(start)) & (views_hour < ntz_lit(end))
 
 
 def day_start(hour: Column) -> Column:

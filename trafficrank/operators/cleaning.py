@@ -5,6 +5,9 @@ pair, exactly as stored. It is an equi anti join: a null key never matches, so
 rows with a null domain or title always survive, and repeated blacklist rows
 change nothing. Only rows are removed; every column and every repeat of the
 rows that stay are kept, in the input's column order.
+
+Spark picks the join: a blacklist below ``spark.sql.autoBroadcastJoinThreshold`` is sent to every
+task, a larger one is joined by shuffle, where adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -14,55 +17,27 @@ from pyspark.sql import functions as F
 
 KEYS = ("domain_code", "page_title")
 
-# Largest blacklist, in rows, that is shipped whole to every task. Above it the
-# anti join shuffles both sides on the pair instead.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def blacklist_pairs(blacklist: DataFrame) -> DataFrame:
     """The pairs that can match anything: both values non-null."""
     return blacklist.select(*KEYS).where(F.col("domain_code").isNotNull() & F.col("page_title").isNotNull())
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is
-    returned as it is and the join is planned as a shuffle join, where adaptive
-    execution still splits skewed keys.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def drop_blacklisted(
-    views: DataFrame,
-    blacklist: DataFrame,
-    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def drop_blacklisted(views: DataFrame, blacklist: DataFrame) -> DataFrame:
     """``views`` without the rows whose (domain_code, page_title) is blacklisted."""
     pairs = blacklist_pairs(blacklist)
-    if broadcast_rows:
-        pairs = bounded_broadcast(pairs, broadcast_rows)
     b = pairs.alias("b")
     cond = (F.col("v.domain_code") == F.col("b.domain_code")) & (F.col("v.page_title") == F.col("b.page_title"))
     return views.alias("v").join(b, cond, "left_anti").select(*[F.col(f"v.`{c}`") for c in views.columns])
 
 
-def flag_blacklisted(
-    views: DataFrame,
-    blacklist: DataFrame,
-    flag: str = "blacklisted",
-    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def flag_blacklisted(views: DataFrame, blacklist: DataFrame, flag: str = "blacklisted") -> DataFrame:
     """``views`` with a boolean column telling whether the row is blacklisted.
 
     Used where both the removed and the kept rows are counted. The blacklist is
     made distinct so that a left join cannot repeat view rows.
     """
     pairs = blacklist_pairs(blacklist).distinct().withColumn(flag, F.lit(True))
-    if broadcast_rows:
-        pairs = bounded_broadcast(pairs, broadcast_rows)
     b = pairs.alias("b")
     cond = (F.col("v.domain_code") == F.col("b.domain_code")) & (F.col("v.page_title") == F.col("b.page_title"))
     return views.alias("v").join(b, cond, "left").select(

@@ -165,12 +165,14 @@ def rank_policy_row_counts(spark: SparkSession, tables_dir: str, n: int = DEFAUL
 
 
 def long_tail_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per domain and date, how many pages got exactly one view in total."""
-    totals = period_totals(clean_history(spark, tables_dir), "day").where(
-        F.col("domain_code").isNotNull() & F.col("page_title").isNotNull()
-    )
+    """Per domain and date, how many pages got exactly one view in total.
+
+    Rows without a title are no page; a domain that has only such rows on a date has 0 pages.
+    """
+    totals = period_totals(clean_history(spark, tables_dir), "day").where(F.col("domain_code").isNotNull())
+    titled = F.col("page_title").isNotNull()
     out = totals.groupBy(F.col("period_start").cast("date").alias("day"), "domain_code").agg(
-        F.count("*").alias("pages"), F.count_if(F.col("count_views") == 1).alias("single_view_pages")
+        F.count("page_title").alias("pages"), F.count_if(titled & (F.col("count_views") == 1)).alias("single_view_pages")
     )
     return out.withColumn(
         "single_share",

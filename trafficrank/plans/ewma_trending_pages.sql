@@ -8,8 +8,6 @@ clean AS (
          WHERE domain_code IS NOT NULL AND page_title IS NOT NULL
            AND hour >= TIMESTAMP '2024-03-01 00:00:00' AND hour <= TIMESTAMP '2024-03-14 23:00:00' GROUP BY ALL),
 s AS (SELECT domain_code, page_title,
-             SUM(0.3 * v * pow(0.7, date_diff('hour', hour, TIMESTAMP '2024-03-14 23:00:00'))) AS score FROM ht GROUP BY ALL),
-k AS (SELECT *, CASE WHEN score > 0 THEN 2000 + round(ln(score), 9)
-                      WHEN score < 0 THEN -2000 - round(ln(-score), 9) ELSE 0 END AS tie_key FROM s),
-r AS (SELECT *, CAST(row_number() OVER (PARTITION BY domain_code ORDER BY tie_key DESC, page_title ASC) AS INTEGER) AS trend_rank FROM k)
+             SUM(0.3 * pow(0.7, date_diff('hour', hour, TIMESTAMP '2024-03-14 23:00:00')) * v ORDER BY hour) AS score FROM ht GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY domain_code ORDER BY score DESC, page_title ASC) AS INTEGER) AS trend_rank FROM s)
 SELECT domain_code, page_title, score, trend_rank FROM r WHERE trend_rank <= 25

@@ -17,8 +17,8 @@ def ewma_scores(clean: DataFrame, first_hour: dt.datetime, last_hour: dt.datetim
 
     The recursion ``s_h = alpha * v_h + (1 - alpha) * s_(h-1)`` over every clock
     hour, starting from 0, unrolls to ``sum_h alpha * v_h * (1 - alpha) ** (last - h)``,
-    so the score is one aggregation over the page's hourly sums instead of a
-    sequential pass.
+    so only the hours with views count. They are added in hour order: pages with equal
+    histories get equal scores, and the title decides between them.
     """
     rows = clean.where(
         F.col("domain_code").isNotNull()
@@ -31,17 +31,11 @@ def ewma_scores(clean: DataFrame, first_hour: dt.datetime, last_hour: dt.datetim
     )
     age = hour_index(ntz_lit(last_hour)) - hour_index(F.col("hour"))
     weight = F.lit(alpha) * F.pow(F.lit(1.0 - alpha), age)
-    return hourly.groupBy("domain_code", "page_title").agg(F.sum(weight * F.col("v")).alias("score"))
-
-
-def _score_key(score):
-    """Sort key equal for scores that agree to about nine significant digits.
-
-    Summation order can move the last bits of equal scores; the key keeps such
-    ties as ties so that the title decides, at every magnitude.
-    """
-    mag = F.round(F.log(F.abs(score)), 9)
-    return F.when(score > 0, F.lit(2000.0) + mag).when(score < 0, F.lit(-2000.0) - mag).otherwise(F.lit(0.0))
+    return hourly.groupBy("domain_code", "page_title").agg(
+        F.sort_array(F.collect_list(F.struct("hour", (weight * F.col("v")).alias("part")))).alias("parts")
+    ).select(
+        "domain_code", "page_title", F.aggregate("parts", F.lit(0.0), lambda total, x: total + x["part"]).alias("score")
+    )
 
 
 def ewma_trending_pages(
@@ -54,7 +48,7 @@ def ewma_trending_pages(
 ) -> DataFrame:
     """The ``n`` pages of each domain with the highest trending score at ``last_hour``."""
     scores = ewma_scores(clean_history(spark, tables_dir), parse_iso_param(first_hour), parse_iso_param(last_hour), alpha)
-    w = Window.partitionBy("domain_code").orderBy(_score_key(F.col("score")).desc(), F.col("page_title").asc())
+    w = Window.partitionBy("domain_code").orderBy(F.col("score").desc(), F.col("page_title").asc())
     return (
         scores.withColumn("trend_rank", F.row_number().over(w))
         .where(F.col("trend_rank") <= n)
@@ -105,7 +99,7 @@ def forecast_domain_hourly_views(spark: SparkSession, tables_dir: str, days: int
 
 
 def domain_traffic_anomalies(
-    spark: SparkSession, tables_dir: str, threshold: float = 3.5, min_deviation: int = 100
+    spark: SparkSession, tables_dir: str, threshold: float = 3.5, min_deviation: int = 100, min_days: int = 3
 ) -> DataFrame:
     """Hours whose views depart sharply from the domain's usual level at that hour of day.
 
@@ -114,7 +108,8 @@ def domain_traffic_anomalies(
     the same hour of day, the spread its median absolute deviation, and the
     score the modified z-score ``0.6745 * (x - median) / MAD``. An hour is
     flagged when the score exceeds ``threshold`` in size and the views differ
-    from the usual level by at least ``min_deviation``. Medians are
+    from the usual level by at least ``min_deviation``. A domain needs ``min_days``
+    days with that hour of day, since fewer have no usual level. Medians are
     approximate percentiles, so no domain's history is gathered in one task.
     """
     views = domain_hour_views(spark, tables_dir).withColumn("slot", F.hour("period_start"))
@@ -135,7 +130,7 @@ def domain_traffic_anomalies(
         .where(
             (F.abs(F.col("score")) > threshold)
             & (F.abs(F.col("views") - F.col("expected_views")) >= min_deviation)
-            & (F.col("slot_hours") >= 3)
+            & (F.col("slot_hours") >= min_days)
         )
         .select(
             "period_start",

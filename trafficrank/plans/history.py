@@ -52,7 +52,7 @@ def top_pages_every_day(
     root = output_root or session.fresh_dir(spark, "daily-top-pages")
     (
         report.select(*partition_columns(F.col("period_start"), "day"), *report.columns)
-        .repartition("year", "month", "day")
+        .repartitionByRange("year", "month", "day", "domain_code")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month", "day")

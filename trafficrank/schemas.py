@@ -1,7 +1,6 @@
 """Schemas of the relations the jobs read and write."""
 
 from pyspark.sql.types import (
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -58,15 +57,3 @@ LISTING = StructType(
         StructField("modified_at", TimestampNTZType()),
     ]
 )
-
-RUN_REQUEST = StructType(
-    [
-        StructField("run_id", LongType()),
-        StructField("requested_at", TimestampNTZType()),
-        StructField("execution_datetime", StringType()),
-        StructField("end_datetime", StringType()),
-        StructField("hourly", BooleanType()),
-        StructField("force_reprocess", BooleanType()),
-        StructField("top_rank", IntegerType()),
-    ]
-)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import shutil
 import sys
+import urllib.error
 import urllib.parse
 import urllib.request
 import uuid
@@ -42,11 +43,22 @@ def fetch_manifest(periods: DataFrame, source_prefix: str, dest_root: str) -> Da
 
 
 def _open_source(url: str):
+    """A stream of the file at ``url``; ``FileNotFoundError`` if there is none."""
     parsed = urllib.parse.urlparse(url)
     if parsed.scheme in ("http", "https"):
-        return urllib.request.urlopen(url, timeout=600)
-    path = urllib.parse.unquote(parsed.path) if parsed.scheme == "file" else url
-    return open(path, "rb")
+        try:
+            return urllib.request.urlopen(url, timeout=600)
+        except urllib.error.HTTPError as exc:
+            if exc.code == 404:
+                raise FileNotFoundError(f"{url}: {exc}") from exc
+            raise
+    if parsed.scheme in ("", "file"):
+        return open(urllib.parse.unquote(parsed.path) if parsed.scheme else url, "rb")
+    from pyarrow import fs as pafs
+
+    # HDFS and object stores; a scheme that isn't known fails with its name.
+    filesystem, path = pafs.FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
+    return filesystem.open_input_stream(path)
 
 
 def _local_dest(dest: str) -> str | None:
@@ -64,8 +76,13 @@ def _copy_one(url: str, dest: str) -> tuple[str, int, str | None]:
             return "present", os.path.getsize(local), None
         os.makedirs(os.path.dirname(local), exist_ok=True)
         tmp = f"{local}.{uuid.uuid4().hex}.part"
-        with _open_source(url) as src, open(tmp, "wb") as out:
-            shutil.copyfileobj(src, out, CHUNK)
+        try:
+            with _open_source(url) as src, open(tmp, "wb") as out:
+                shutil.copyfileobj(src, out, CHUNK)
+        except BaseException:
+            if os.path.exists(tmp):
+                os.remove(tmp)
+            raise
         size = os.path.getsize(tmp)
         os.replace(tmp, local)
         return "copied", size, None

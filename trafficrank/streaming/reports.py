@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficrank import session
-from trafficrank.functions.periods import MARKER, day_start, period_dir
+from trafficrank.functions.periods import MARKER, day_start, ntz_lit, period_dir
 from trafficrank.operators.cleaning import drop_blacklisted
 from trafficrank.operators.ranking import DEFAULT_TOP_N, report_order, top_pages
 from trafficrank.operators.totals import page_totals
 from trafficrank.plans.ingest import PARSED_COLUMNS, write_hour_partitioned
-from trafficrank.schemas import REPORT_COLUMNS
+from trafficrank.schemas import PERIOD_REPORT, REPORT_COLUMNS
 from trafficrank.sinks.reports import write_period_reports
 from trafficrank.streaming.landing import landed_views, run_until_done
 
@@ -39,14 +39,11 @@ def hourly_reports_stream(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("period_start").isNotNull()).persist()
-        try:
-            hours = [r[0] for r in rows.select("period_start").distinct().collect()]
-            if hours:
-                report = _report(rows, blocked, n)
-                write_period_reports(spark, report, output_root, "hour", hours, REPORT_COLUMNS, report_order())
-        finally:
-            rows.unpersist()
+        rows = batch.where(F.col("period_start").isNotNull())
+        hours = [r[0] for r in rows.select("period_start").distinct().collect()]
+        if hours:
+            report = session.materialise(_report(rows, blocked, n))
+            write_period_reports(spark, report, output_root, "hour", hours, REPORT_COLUMNS, report_order())
 
     writer = landed_views(spark, landing_root, max_files_per_trigger).writeStream.foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -78,9 +75,10 @@ def daily_reports_stream(
         if not dates:
             return
         write_hour_partitioned(rows, staging_root)
-        staged = spark.read.parquet(staging_root).select(*PARSED_COLUMNS)
+        # The folders name the date, so only those of the dates at hand are opened.
+        folder = F.make_date(*[F.col(c).cast("int") for c in ("year", "month", "day")])
+        touched = spark.read.parquet(staging_root).where(folder.isin([d.date() for d in dates])).select(*PARSED_COLUMNS)
         day = day_start(F.col("period_start"))
-        touched = staged.where(day.isin([F.lit(d) for d in dates]))
         complete = (
             touched.groupBy(day.alias("day"))
             .agg(F.count_distinct("period_start").alias("hours"))
@@ -93,8 +91,8 @@ def daily_reports_stream(
         ]
         if not todo:
             return
-        day_rows = touched.withColumn("period_start", day).where(F.col("period_start").isin([F.lit(d) for d in todo]))
-        report = _report(day_rows, blocked, n)
+        day_rows = touched.withColumn("period_start", day).where(F.col("period_start").isin([ntz_lit(d) for d in todo]))
+        report = session.materialise(_report(day_rows, blocked, n))
         write_period_reports(spark, report, output_root, "day", todo, REPORT_COLUMNS, report_order())
 
     writer = landed_views(spark, landing_root, max_files_per_trigger).writeStream.foreachBatch(write_batch)
@@ -104,7 +102,9 @@ def daily_reports_stream(
 
 
 def read_reports(spark: SparkSession, output_root: str, grain: str) -> DataFrame:
-    """Every report below a root, with the period taken from its directory."""
+    """Every report below a root, with the period taken from its directory; none if the root has none."""
+    if not session.exists(spark, f"{output_root.rstrip('/')}/format=csv"):
+        return spark.createDataFrame([], PERIOD_REPORT)
     cols = ["year", "month", "day"] + (["hour"] if grain == "hour" else [])
     schema = "domain_code STRING, count_views BIGINT, page_title STRING, domain_rank INT, " + ", ".join(
         f"{c} STRING" for c in cols

@@ -1,43 +1,48 @@
-"""Running aggregates over the landing stream, kept in Structured Streaming state.
+"""Totals per landed hour, kept up to date while hour files arrive.
 
-The aggregations run in update mode: each micro-batch emits the new value of
-every key it changed. The sink appends those rows to a table partitioned by
-batch id (a replayed batch replaces its own partition), and the current
-totals are the newest row of each key.
+Each hour has a folder of its own in the output table, and a batch replaces the folders of the
+hours that it holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficrank.operators.cleaning import blacklist_pairs, drop_blacklisted
+from trafficrank.operators.cleaning import drop_blacklisted, flag_blacklisted
+from trafficrank.functions.periods import partition_columns
 from trafficrank.streaming.landing import landed_views
 
 
-def _write_updates(updates: DataFrame, sink_root: str, checkpoint: str, available_now: bool):
+def _write_hours(views: DataFrame, total: Callable[[DataFrame], DataFrame], sink_root: str, checkpoint: str, available_now: bool):
+    """Replace the totals of every hour that a batch holds.
+
+    An hour arrives as one whole file, so its totals never need rows of another batch: no state is
+    kept, and a batch that is repeated after a failure writes the same folders again.
+    """
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        totals = total(batch)
+        parts = ("year", "month", "day", "hour")
         (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .coalesce(1)
+            totals.select(*partition_columns(F.col("period_start"), "hour"), *totals.columns)
+            .repartition(*parts)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy(*parts)
             .parquet(sink_root)
         )
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = views.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def latest_values(spark: SparkSession, sink_root: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest emitted row of each key (null keys compare equal)."""
-    updates = spark.read.parquet(sink_root)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return updates.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).select(*keys, *values)
+    """The current totals."""
+    return spark.read.parquet(sink_root).select(*keys, *values)
 
 
 def domain_hour_totals_stream(
@@ -50,11 +55,13 @@ def domain_hour_totals_stream(
     max_files_per_trigger: int | None = None,
 ):
     """Start running totals of views and rows per hour and domain after the blacklist."""
-    clean = drop_blacklisted(landed_views(spark, landing_root, max_files_per_trigger), blocked)
-    totals = clean.groupBy("period_start", "domain_code").agg(
-        F.sum("count_views").alias("views"), F.count("*").alias("row_count")
-    )
-    return _write_updates(totals, sink_root, checkpoint, available_now)
+
+    def total(batch: DataFrame) -> DataFrame:
+        return drop_blacklisted(batch, blocked).groupBy("period_start", "domain_code").agg(
+            F.sum("count_views").alias("views"), F.count("*").alias("row_count")
+        )
+
+    return _write_hours(landed_views(spark, landing_root, max_files_per_trigger), total, sink_root, checkpoint, available_now)
 
 
 def blacklist_removed_stream(
@@ -67,13 +74,13 @@ def blacklist_removed_stream(
     max_files_per_trigger: int | None = None,
 ):
     """Start per-hour counts of the rows and views the blacklist removes and the rows it keeps."""
-    views = landed_views(spark, landing_root, max_files_per_trigger)
-    pairs = blacklist_pairs(blocked).distinct().withColumn("blacklisted", F.lit(True))
-    flagged = views.join(pairs, ["domain_code", "page_title"], "left")
-    hit = F.col("blacklisted").isNotNull()
-    counts = flagged.groupBy("period_start").agg(
-        F.count_if(hit).alias("rows_removed"),
-        F.coalesce(F.sum(F.when(hit, F.col("count_views"))), F.lit(0)).alias("views_removed"),
-        F.count_if(~hit).alias("rows_kept"),
-    )
-    return _write_updates(counts, sink_root, checkpoint, available_now)
+    hit = F.col("blacklisted")
+
+    def total(batch: DataFrame) -> DataFrame:
+        return flag_blacklisted(batch, blocked).groupBy("period_start").agg(
+            F.count_if(hit).alias("rows_removed"),
+            F.coalesce(F.sum(F.when(hit, F.col("count_views"))), F.lit(0)).alias("views_removed"),
+            F.count_if(~hit).alias("rows_kept"),
+        )
+
+    return _write_hours(landed_views(spark, landing_root, max_files_per_trigger), total, sink_root, checkpoint, available_now)
