@@ -3,9 +3,11 @@
 A document's set holds its distinct word shingles. Documents with equal sets are taken
 together first, so copies cost one comparison however many there are. The remaining sets are
 signed and banded; documents that share a band are candidates, and every link is confirmed on
-the full sets. A bucket is first linked through its smallest document, which joins most of it
-with a number of pairs that follows its size. Only documents of a bucket that are still in
-another group than most of it are then compared with the rest of the bucket.
+the full sets. A bucket is first linked through its most central document, the pivot, with a
+number of pairs that follows the bucket's size. Links that the pivot misses are then found
+through what each document adds to or leaves out of the pivot's set: if one of two documents
+isn't linked with the pivot, they can only be linked with each other if enough of these
+differences are the same, and the rarest differences tell which pairs can reach that.
 
 With 32 bands of 4 rows, two sets of similarity 0.8 share no band in one of 20 million cases.
 
@@ -21,18 +23,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficrank.llm.words import WordCodes, joined, longs, slices, stored, windows
 
 ROWS, BANDS = 4, 32
 SIGNATURE = ROWS * BANDS
-#: Bits of 256 in which the sketches of two candidates may differ. Sets of similarity 0.8 differ
-#: in 26 on average, with a standard deviation of 6.
-SKETCH_BITS = 64
-
-SETS = "doc_id long, text_key long, n_shingles long, fingerprint binary, bands array<bigint>, sketch array<bigint>"
+SETS = "doc_id long, text_key long, n_shingles long, fingerprint binary, bands array<bigint>"
 
 
 def shingle_set(codes: np.ndarray, size: int) -> np.ndarray:
@@ -78,12 +76,6 @@ def row_codes(rows: np.ndarray) -> np.ndarray:
     return out
 
 
-def sketch(signature: np.ndarray) -> np.ndarray:
-    """Two bits of each slot in four longs: similar sets differ in few bits."""
-    mixed = joined(signature, signature)
-    return np.packbits(np.concatenate([mixed & np.uint64(1), mixed >> np.uint64(1) & np.uint64(1)]).astype(bool)).view(np.uint64)
-
-
 def document_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordCodes()
@@ -97,31 +89,82 @@ def document_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
                     pa.array(map(len, sets), pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                     longs([band_codes(x) for x in signatures]),
-                    longs([sketch(x) for x in signatures]),
                 ],
-                names=["doc_id", "text_key", "n_shingles", "fingerprint", "bands", "sketch"],
+                names=["doc_id", "text_key", "n_shingles", "fingerprint", "bands"],
             )
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text")).mapInArrow(sign, SETS)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
+def full_sets(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
+    """``node`` and ``set`` of the documents whose ``doc_id`` is in ``ids``, each set once."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordCodes()
         for part in slices(batches):
             sets = [shingle_set(known.of((t or b"").lower().split()), shingle_words) for t in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), longs(sets)], names=["id", "print", "set"])
+            yield pa.RecordBatch.from_arrays([pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), longs(sets)], names=["fingerprint", "set"])
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(ids, "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(full, "id long, print binary, set array<bigint>"), "shingle-sets")
-    first = sets.select(F.col("id").alias("a"), F.col("print").alias("print_a"), F.col("set").alias("set_a"))
-    second = sets.select(F.col("id").alias("b"), F.col("print").alias("print_b"), F.col("set").alias("set_b"))
-    both = pairs.join(second, ["b", "print_b"]).join(first, ["a", "print_a"])
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+    sets = texts.mapInArrow(full, "fingerprint binary, set array<bigint>")
+    return sets.select(F.xxhash64("fingerprint").alias("node"), "set").dropDuplicates(["node"])
+
+
+def with_common(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs (a, b)`` with both sets, the number ``common`` of shared shingles, and whether they are ``linked``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("set").alias(f"set_{side}"), F.size("set").alias(f"n_{side}")), side)
+    pairs = pairs.withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
+    return pairs.withColumn("linked", reaches(percent))
+
+
+def reaches(percent: int) -> Column:
+    """Whether a pair's similarity is at least ``percent``."""
+    return 100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))
+
+
+def missed_pairs(star: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of documents with the same pivot that may be linked though one of them isn't linked with it.
+
+    ``star`` has the pivot as ``a``, the other document as ``b``, and the columns of ``with_common``.
+    Distances between sets obey the triangle inequality. So a document at up to twice the
+    distance of a link can only be linked with documents at up to three times that distance, and
+    they are compared by their differences from the pivot. One further away can only be linked
+    with others that the pivot isn't linked with, and these are compared by their whole sets,
+    which are their differences from the empty set.
+    """
+    far = ~reaches(2 * percent - 100)
+    close = star.where(reaches(3 * percent - 200)).select(
+        "a", F.lit(True).alias("close"), "b", F.col("n_b").alias("n"), F.col("n_a").alias("base"), (~far & ~F.col("linked")).alias("asks"),
+        F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a")).alias("items"),
+    )
+    apart = star.where("NOT linked").select(
+        "a", F.lit(False).alias("close"), "b", F.col("n_b").alias("n"), F.lit(0).alias("base"), far.alias("asks"), F.col("set_b").alias("items")
+    )
+    # Linked sets differ in at most this share of their sizes' sum.
+    share = (100 - percent) / (100 + percent)
+    own = F.col("size") - share * (F.col("n") + F.col("base"))
+    asked = (F.col("size") + share * (F.col("base") - F.col("n"))) / 2
+    least = F.greatest(own / (1 + share), F.when(~F.col("asks"), asked).otherwise(0))
+    entries = close.union(apart).withColumn("size", F.size("items")).withColumn("least", F.greatest(F.ceil(least - 1e-6), F.lit(1)))
+    key = ["a", "close", "item"]
+    items = stored(entries.select("a", "close", "b", "n", "size", "least", "asks", F.explode("items").alias("item")), "set-differences")
+    shared = items.groupBy(key).agg(F.count("*").alias("holders"), F.max("asks").alias("asked")).where("asked AND holders > 1")
+    rarest = (
+        items.join(shared, key).groupBy("a", "close", "b", "n", "size", "least", "asks")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "item"))).alias("items"))
+        .where(F.size("items") >= F.col("least"))
+    )
+    # Two documents that share enough share one of these; behind it, enough must be left in both.
+    first = F.slice("items", F.lit(1), (F.size("items") - F.col("least") + 1).cast("int"))
+    rarest = rarest.select("a", "close", "b", "n", "size", "asks", F.size("items").alias("all"), F.posexplode(first).alias("place", "found"))
+    rarest = stored(rarest.select("a", "close", "b", "n", "size", "asks", (F.col("all") - F.col("place")).alias("left"), "found.item"), "rare-differences")
+    asking = rarest.where("asks").select(*key, *[F.col(c).alias(f"{c}_x") for c in ("b", "n", "size", "left")])
+    enough = (F.col("size") + F.col("size_x") - share * (F.col("n") + F.col("n_x"))) / 2
+    fits = (F.col("b") != F.col("b_x")) & (F.least("left", "left_x") >= enough - 1e-6)
+    sizes = 100 * F.least("n", "n_x") >= percent * F.greatest("n", "n_x")
+    found = rarest.join(asking, key).where(fits & sizes)
+    return found.select(F.least("b", "b_x").alias("a"), F.greatest("b", "b_x").alias("b")).distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -157,53 +200,27 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     """
     sets = stored(document_sets(docs, shingle_words), "signatures")
     some = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    groups = stored(
-        some.groupBy("fingerprint").agg(
-            F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
-        ),
-        "distinct-sets",
-    )
-    node = groups.select(F.xxhash64("fingerprint").alias("node"), "doc", "n", "fingerprint", "sketch")
-
-    banded = groups.select(F.explode("bands").alias("band"), F.xxhash64("fingerprint").alias("node"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last")
-    members = stored(banded.join(shared.select("band", "pivot"), "band"), "band-members")
-
-    def candidates(pairs: DataFrame) -> DataFrame:
-        """Drop pairs whose sizes or sketches rule the similarity out."""
-        for side in ("a", "b"):
-            own = node.select(F.col("node").alias(f"node_{side}"), F.col("doc").alias(side), F.col("n").alias(f"n_{side}"), F.col("fingerprint").alias(f"print_{side}"), F.col("sketch").alias(f"sketch_{side}"))
-            pairs = pairs.join(own, f"node_{side}")
-        differ = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(4))
-        fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-        return pairs.where(fits & (differ <= SKETCH_BITS)).select("a", "b", "print_a", "print_b")
-
-    def linked(pairs: DataFrame, label: str) -> DataFrame:
-        pairs = stored(candidates(pairs), label)
-        ids = confirmed(pairs, docs, shingle_words, percent)
-        return stored(ids, label)
-
-    star = members.where("node != pivot").select(F.col("pivot").alias("node_a"), F.col("node").alias("node_b")).distinct()
-    links = linked(star, "pivot-pairs")
-    joined_so_far = components(links)
-
-    grouped = members.select("band", "node").join(node.select("node", "doc"), "node").join(
-        joined_so_far.withColumnRenamed("node", "doc"), "doc", "left"
-    ).select("band", "node", F.coalesce("component", "doc").alias("component"))
-    grouped = stored(grouped, "band-groups")
-    main = (
-        grouped.groupBy("band", "component").agg(F.count("*").alias("n"))
-        .groupBy("band").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("groups"))
-        .where("groups > 1").select("band", F.col("most.component").alias("main"))
-    )
-    mixed = grouped.join(main, "band")
-    apart = mixed.where("component != main").select("band", F.col("node").alias("node_a"), F.col("component").alias("own"))
-    rest = mixed.select("band", F.col("node").alias("node_b"), "component", "main")
-    across = apart.join(rest, "band").where("own != component AND (component = main OR node_a < node_b)")
-    across = across.select(F.least("node_a", "node_b").alias("node_a"), F.greatest("node_a", "node_b").alias("node_b")).distinct()
-    links = links.union(linked(across.join(star, ["node_a", "node_b"], "left_anti"), "cross-pairs"))
-
-    found = components(links).withColumnRenamed("node", "doc")
+    groups = some.groupBy("fingerprint").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"))
+    groups = stored(groups.withColumn("node", F.xxhash64("fingerprint")), "distinct-sets")
+
+    banded = groups.select(F.explode("bands").alias("band"), "node")
+    buckets = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    members = stored(banded.join(buckets, "band"), "band-members")
+    # The document that shares bands with most others is the most central of its buckets.
+    central = members.join(members.groupBy("node").agg(F.sum("members").alias("weight")), "node")
+    pivots = central.groupBy("band").agg(F.max(F.struct("weight", "node"))["node"].alias("a"))
+    star = members.join(pivots, "band").where("node != a").select("a", F.col("node").alias("b")).distinct()
+    star = stored(star, "pivot-pairs")
+
+    names = groups.select("node", "doc")
+    ids = names.join(star.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select(F.col("doc").alias("doc_id"))
+    full = stored(full_sets(docs, ids, shingle_words), "shingle-sets")
+    compared = stored(with_common(star, full, percent), "compared-pairs")
+    missed = with_common(missed_pairs(compared, percent), full, percent)
+    links = compared.where("linked").select("a", "b").union(missed.where("linked").select("a", "b"))
+    for side in ("a", "b"):
+        links = links.join(names.select(F.col("node").alias(side), F.col("doc").alias(f"doc_{side}")), side)
+    found = components(links.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))).withColumnRenamed("node", "doc")
     by_set = groups.select("fingerprint", "doc").join(found, "doc", "left").select("fingerprint", F.coalesce("component", "doc").alias("component"))
     return sets.select("doc_id", "text_key", "n_shingles", "fingerprint").join(by_set, "fingerprint", "left").select(
         "doc_id",
