@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 import corpus_pipeline
@@ -32,6 +34,26 @@ def test_near_duplicates(docs):
     assert got == {(1, 1, True), (2, 1, False), (3, 1, False), *((i, i, True) for i in (4, 5, 6, 7, 8, 9)), (None, None, True)}
 
 
+def test_near_duplicates_equal_an_exhaustive_comparison(spark):
+    """Variants of one text on both sides of the threshold, some linked only through each other."""
+    dice, texts = random.Random(3), {}
+    for i in range(250):
+        text = [f"w{k}" for k in range(150)]
+        for k in dice.sample(range(0, 150, 3), dice.randrange(4, 26)):
+            text[k] = f"v{k}" if i % 2 else f"own{i}x{k}"
+        texts[i] = text
+    sets = {i: set(zip(t, t[1:])) for i, t in texts.items()}
+    group = {i: i for i in texts}
+    linked = [(a, b) for a in texts for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in texts:
+        for a, b in linked:
+            group[a] = group[b] = min(group[a], group[b])
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(table, shingle_words=2).collect()}
+    assert 1 < len(set(group.values())) < len(texts)
+    assert got == group
+
+
 def test_repeated_passages(docs):
     got = {(r.row.doc_id, r.n_words, r.n_removed) for r in without_repeated_passages(docs).collect()}
     assert got == {(1, 200, 0), (2, 200, 200), (3, 192, 190), (4, 120, 0), (5, 120, 60), (6, 0, 0), (7, 0, 0), (8, 0, 0), (None, 200, 0), (9, 3000, 0)}
