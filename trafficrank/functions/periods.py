@@ -24,7 +24,7 @@ DAY_DIR_FORMAT = "format=csv/year=%04d/month=%02d/day=%02d"
 HOUR_DIR_FORMAT = "format=csv/year=%04d/month=%02d/day=%02d/hour=%02d"
 MARKER = "_SUCCESS"
 
-GRAINS = ("hour", "day", "week", "month")
+GRAINS = ("hour", "day", "week", "month", "year")
 
 
 def hour_of_file(source_file: Column | str) -> Column:
@@ -80,6 +80,8 @@ def period_of(hour: Column, grain: str) -> Column:
         return week_start(hour)
     if grain == "month":
         return month_start(hour)
+    if grain == "year":
+        return F.trunc(hour.cast("date"), "year").cast("timestamp_ntz")
     raise ValueError(f"unknown grain {grain!r}; expected one of {GRAINS}")
 
 

@@ -16,10 +16,13 @@ before the shuffle, which bounds what reaches the task ranking a large domain.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trafficrank import session
 from trafficrank.schemas import REPORT_COLUMNS
 
 POLICIES = {"rank": "domain_rank", "dense": "dense_rank", "exact": "row_number"}
@@ -78,6 +81,38 @@ def rank_table(totals: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return hist.select(*group_cols, "count_views", rank.alias("domain_rank"))
 
 
+def rank_all_pages(totals: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """``totals`` with the rank of every page in its group, looked up in :func:`rank_table`.
+
+    No task has to sort all pages of a group, however large it is.
+    """
+    keys = [*group_cols, "count_views"]
+    ranks = rank_table(totals, group_cols).select(*[F.col(c).alias(f"_{c}") for c in keys], "domain_rank")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
+    return totals.join(ranks, same).select(*totals.columns, "domain_rank")
+
+
+def number_all_pages(totals: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """``totals`` with every page's ``row_number`` in its group by views, ties broken by title.
+
+    Pages are dealt out in that order, so a large group spans several partitions. They are numbered
+    within each, and the pages of the group in the partitions before are added.
+    """
+    order = [F.col("count_views").desc_nulls_last(), F.col("page_title").asc_nulls_last()]
+    dealt = totals.repartitionByRange(*group_cols, *order).withColumn("_part", F.spark_partition_id())
+    # Stored, since a second run could choose other bounds.
+    dealt = session.materialise(dealt)
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = dealt.groupBy(*group_cols, "_part").agg(F.count("*").alias("_pages"))
+    starts = counts.select(
+        *[F.col(c).alias(f"_{c}") for c in group_cols], F.col("_part").alias("_at"), F.coalesce(F.sum("_pages").over(before), F.lit(0)).alias("_before")
+    )
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group_cols], F.col("_part") == F.col("_at"))
+    place = F.row_number().over(Window.partitionBy("_part", *group_cols).orderBy(*order))
+    numbered = dealt.withColumn("_place", place).join(starts, same)
+    return numbered.select(*totals.columns, (F.col("_before") + F.col("_place")).cast("int").alias("row_number"))
+
+
 def report_order(period_cols: Sequence[str] = ()) -> list:
     """Order of rows inside a report file: domain, then views descending, then title."""
     return [

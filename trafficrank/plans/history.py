@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from trafficrank import session
 from trafficrank.functions.periods import partition_columns, period_of
 from trafficrank.operators.cleaning import drop_blacklisted
-from trafficrank.operators.ranking import DEFAULT_TOP_N, POLICIES, top_pages
+from trafficrank.operators.ranking import DEFAULT_TOP_N, POLICIES, number_all_pages, rank_all_pages, report_order, top_pages
 from trafficrank.operators.totals import page_totals
 from trafficrank.plans.ingest import range_by
-from trafficrank.sources.tables import blacklist, history
+from trafficrank.sinks.reports import write_parquet_reports
+from trafficrank.sources.tables import blacklist, history, read_table, with_hour
 
 
 def clean_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,6 +72,27 @@ def monthly_top_pages(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP
     return period_top_pages(clean_history(spark, tables_dir), "month", n)
 
 
+def yearly_top_pages(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Yearly top-n with ties from the raw rows of each calendar year, the archive included."""
+    views = read_table(spark, tables_dir, "pageviews_archive").unionByName(read_table(spark, tables_dir, "pageviews"))
+    return period_top_pages(drop_blacklisted(with_hour(views), blacklist(spark, tables_dir)), "year", n)
+
+
+def parquet_hourly_reports(
+    spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, output_root: str | None = None
+) -> DataFrame:
+    """Top-n report with ties of every hour, stored as Parquet in the reports' period layout.
+
+    Hours that ``output_root`` has already finished are neither computed nor written again.
+    Returns all reports there as read back.
+    """
+    root = output_root or session.fresh_dir(spark, "parquet-reports")
+    hours = [r["hour"] for r in history(spark, tables_dir).select("hour").where("hour IS NOT NULL").distinct().collect()]
+    return write_parquet_reports(
+        spark, lambda wanted: period_top_pages(clean_history(spark, tables_dir).join(wanted, "hour", "left_semi"), "hour", n), root, hours
+    )
+
+
 def dense_rank_top_pages(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Daily top pages under dense ranks (1, 2, 2, 3), keeping ranks 1 to ``n``."""
     return period_top_pages(clean_history(spark, tables_dir), "day", n, "dense")
@@ -117,6 +139,8 @@ __all__ = [
     "top_pages_every_day",
     "weekly_top_pages",
     "monthly_top_pages",
+    "yearly_top_pages",
+    "parquet_hourly_reports",
     "dense_rank_top_pages",
     "top_pages_exact_every_day",
     "hourly_page_totals",
@@ -137,16 +161,12 @@ def sum_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_in_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page of every date with its rank in the domain (ties share a rank, with gaps), uncut."""
-    from trafficrank.operators.ranking import rank_pages
-
-    return rank_pages(period_totals(clean_history(spark, tables_dir), "day"), ["period_start"], "rank")
+    return rank_all_pages(period_totals(clean_history(spark, tables_dir), "day"), ["period_start", "domain_code"])
 
 
 def row_number_in_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page of every date numbered in its domain by views, ties broken by title, uncut."""
-    from trafficrank.operators.ranking import rank_pages
-
-    return rank_pages(period_totals(clean_history(spark, tables_dir), "day"), ["period_start"], "exact")
+    return number_all_pages(period_totals(clean_history(spark, tables_dir), "day"), ["period_start", "domain_code"])
 
 
 def top_n_with_ties(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -161,6 +181,4 @@ def top_n_exact(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) ->
 
 def sorted_report(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The hourly reports in report order: hour, domain, views descending, title."""
-    from trafficrank.operators.ranking import report_order
-
     return period_top_pages(clean_history(spark, tables_dir), "hour", n).orderBy(*report_order(["period_start"]))

@@ -17,13 +17,14 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficrank import session
 from trafficrank.functions.periods import MARKER, partition_columns, period_dir
+from trafficrank.operators.ranking import report_order
 
 REPORT_CSV_OPTIONS = {
     "header": "true",
@@ -111,6 +112,38 @@ def _write_empty(spark: SparkSession, directory: str, columns: Sequence[str], co
     session.write_bytes(spark, f"{directory}/part-00000-empty{suffix}", data)
 
 
+def write_parquet_reports(
+    spark: SparkSession, report_of: Callable[[DataFrame], DataFrame], output_root: str, hours: Iterable[dt.datetime]
+) -> DataFrame:
+    """Write the reports of those ``hours`` that have no marker yet as Parquet, then their markers.
+
+    ``report_of`` gives the report for a table of hours (``hour``). Each hour has one file, sorted by
+    domain, then views descending. Returns every report below ``output_root``. An hour without
+    report rows gets its marker alone.
+    """
+    base = f"{output_root.rstrip('/')}/format=parquet"
+    done = {p.split("/format=parquet/")[1] for p in session.glob(spark, f"{base}/year=*/month=*/day=*/hour=*/{MARKER}")}
+    markers = {h: f"{period_dir(h, 'hour').removeprefix('format=csv/')}/{MARKER}" for h in hours}
+    pending = sorted(h for h, marker in markers.items() if marker not in done)
+    report = report_of(spark.createDataFrame([(h,) for h in pending], "hour timestamp_ntz"))
+    session.mkdirs(spark, base)
+    if pending:
+        parts = ["year", "month", "day", "hour"]
+        (
+            report.select(*partition_columns(F.col("period_start"), "hour"), *report.columns)
+            .repartition(*parts)
+            .sortWithinPartitions(*parts, *report_order())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            .partitionBy(*parts)
+            .parquet(base)
+        )
+        for h in pending:
+            session.touch(spark, f"{base}/{markers[h]}")
+    return spark.read.schema(report.schema).parquet(base).select(*report.columns)
+
+
 def write_single_csv(df: DataFrame, path: str, order: Sequence, compression: str = "none") -> None:
     """One sorted CSV file with a header in ``path``, replacing what was there."""
     (
