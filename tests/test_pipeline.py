@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import as_bag
 from trafficrank.operators.cleaning import drop_blacklisted
-from trafficrank.operators.ranking import rank_pages, top_pages
+from trafficrank.operators.ranking import number_all_pages, rank_all_pages, rank_pages, top_pages
 from trafficrank.operators.totals import page_totals
 from trafficrank.schemas import BLACKLIST, TOTALS, VIEWS
 
@@ -86,4 +86,21 @@ def test_ranking_accepts_extra_columns(spark):
     ranks: dict[str, list[int]] = {}
     for row in rank_pages(spark.createDataFrame(rows, VIEWS)).orderBy("domain_rank").collect():
         ranks.setdefault(row.domain_code, []).append(row.domain_rank)
-    assert ranks == {"news": [1, 1, 1, 4], "maps": [1], "wiki": [1, 2, 2, 4, 4, 6]}
\ No newline at end of file
+    assert ranks == {"news": [1, 1, 1, 4], "maps": [1], "wiki": [1, 2, 2, 4, 4, 6]}
+
+def test_a_large_domain_is_ranked_across_partitions(spark):
+    pages = [("big", f"t{i * 7919 % 3000:04d}", i % 40 or None) for i in range(3000)] + [(None, "a", 5), ("big", None, 39)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        totals = spark.createDataFrame(pages, TOTALS)
+        numbered = number_all_pages(totals, ["domain_code"]).collect()
+        ranked = rank_all_pages(totals, ["domain_code"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    order = sorted((p for p in pages if p[0]), key=lambda p: (p[2] is None, -(p[2] or 0), p[1] is None, p[1] or ""))
+    places = {p[1]: k for k, p in enumerate(order, 1)}
+    first = {}
+    for k, p in enumerate(order, 1):
+        first.setdefault(p[2], k)
+    assert as_bag(numbered) == as_bag([(*p, places[p[1]] if p[0] else 1) for p in pages])
+    assert as_bag(ranked) == as_bag([(*p, first[p[2]] if p[0] else 1) for p in pages])

@@ -134,33 +134,18 @@ def tie_overflow_domains(spark: SparkSession, tables_dir: str, n: int = DEFAULT_
 def rank_policy_row_counts(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Report sizes per domain and date under rank, dense rank and row number with cutoff ``n``.
 
-    Every page with rank <= n also has dense rank <= n, and every page with a
-    larger total than a kept page is kept, so the ranks are computed inside
-    the dense top-n, which Spark trims per task before the shuffle.
+    All three follow from the number of pages per distinct total, so no page is ranked.
     """
-    totals = session.materialise(period_totals(clean_history(spark, tables_dir), "day"))
-    dense = top_pages(totals, n, ["period_start"], "dense")
-    w = Window.partitionBy("period_start", "domain_code").orderBy(F.col("count_views").desc_nulls_last())
-    sizes = (
-        dense.withColumn("domain_rank", F.rank().over(w))
-        .groupBy("period_start", "domain_code")
-        .agg(
-            F.count_if(F.col("domain_rank") <= n).alias("rank_rows"),
-            F.count("*").alias("dense_rows"),
-        )
-    )
-    pages = totals.groupBy("period_start", "domain_code").agg(F.count("*").alias("pages"))
-    joined = pages.alias("p").join(
-        sizes.alias("s"),
-        (F.col("p.period_start") == F.col("s.period_start"))
-        & F.col("p.domain_code").eqNullSafe(F.col("s.domain_code")),
-    )
-    return joined.select(
-        F.col("p.period_start").cast("date").alias("day"),
-        F.col("p.domain_code").alias("domain_code"),
-        F.col("s.rank_rows").cast("bigint").alias("rank_rows"),
-        F.col("s.dense_rows").alias("dense_rows"),
-        F.least(F.col("p.pages"), F.lit(n)).cast("bigint").alias("exact_rows"),
+    totals = period_totals(clean_history(spark, tables_dir), "day")
+    day = F.col("period_start").cast("date").alias("day")
+    pages = totals.groupBy(day, "domain_code", "count_views").agg(F.count("*").alias("pages"))
+    down = Window.partitionBy("day", "domain_code").orderBy(F.col("count_views").desc_nulls_last())
+    larger = F.coalesce(F.sum("pages").over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranked = pages.withColumn("larger", larger).withColumn("dense", F.row_number().over(down))
+    return ranked.groupBy("day", "domain_code").agg(
+        F.sum(F.when(F.col("larger") < n, F.col("pages"))).alias("rank_rows"),
+        F.sum(F.when(F.col("dense") <= n, F.col("pages"))).alias("dense_rows"),
+        F.least(F.sum("pages"), F.lit(n).cast("bigint")).alias("exact_rows"),
     )
 
 
