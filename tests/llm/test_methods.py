@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from trafficrank.llm.bit_sliced_search import BitSlices
 from trafficrank.llm.lexicon_bpe import Lexicon, LexiconEncoder, Merges, compile_lexicon
-from trafficrank.llm.line_alignment import common_lines, patience_diff
+from trafficrank.llm.line_alignment import common_lines, longest_common_subsequence, patience_diff
 from trafficrank.llm.near_duplicates import super_minhash
 from trafficrank.llm.packing import pack_lengths
 from trafficrank.llm.page_text import main_text
@@ -118,6 +118,35 @@ def test_patience_diff_and_common_blocks():
     assert common_lines(a, b, [10] * 9, 30) == {1, 2, 3}
 
 
+def test_repeated_and_reordered_blocks_are_common():
+    assert common_lines(list("xppy"), list("apbpcp"), [30] * 6, 30) == {1, 3, 5}
+    assert common_lines(list("abcdef"), list("defabc"), [10] * 6, 30) == set(range(6))
+    assert common_lines(list("abxab"), list("cabdabeab"), [15] * 9, 30) == {1, 2, 4, 5, 7, 8}
+
+
+@given(st.text("abcd", max_size=14), st.text("abcd", max_size=14), st.integers(0, 3))
+def test_no_common_block_of_the_least_size_is_left(a, b, blank):
+    size_of = {"a": 5, "b": 10, "c": 30, "d": blank}
+    sizes = [size_of[x] for x in b]
+    gone = common_lines(list(a), list(b), sizes, 30)
+    for i in range(len(b)):
+        for j in range(i + 1, len(b) + 1):
+            assert b[i:j] not in a or sum(sizes[i:j]) < 30 or not gone.isdisjoint(range(i, j))
+    for k in gone:
+        assert any(b[i:j] in a and sum(sizes[i:j]) >= 30 for i in range(k + 1) for j in range(k + 1, len(b) + 1))
+
+
+@given(st.text("abc", max_size=12), st.text("abc", max_size=12), st.sampled_from([1, 20, 2**28]))
+def test_longest_common_subsequence(a, b, kept_bits):
+    pairs = longest_common_subsequence(list(a), list(b), kept_bits)
+    assert all(a[i] == b[j] for i, j in pairs) and all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
+    lengths = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+    for i, x in enumerate(a):
+        for j, y in enumerate(b):
+            lengths[i + 1][j + 1] = lengths[i][j] + 1 if x == y else max(lengths[i][j + 1], lengths[i + 1][j])
+    assert len(pairs) == lengths[-1][-1]
+
+
 def test_main_text_of_a_page():
     # A made-up page with the usual parts around an article.
     page = (

@@ -3,9 +3,11 @@
 Every line of some length names the first document that holds it. A document is compared with the
 documents that its lines name, those named by its rarest lines first, so the number of pairs
 follows the number of lines, however many documents share one. Each pair is aligned by patience
-diff: lines that are unique in both documents anchor the alignment, and it grows from there.
-Common blocks of aligned lines are deleted from the later document. The first document that
-holds a line keeps it.
+diff: lines that are unique in both documents anchor the alignment, and it grows from there; parts
+without such lines are aligned by their longest common subsequence. Common blocks of aligned lines
+are deleted from the later document. An alignment pairs each line once and in order, so blocks that
+the later document repeats or holds in another order are then deleted from what it left. The first
+document that holds a line keeps it.
 
 Null and empty texts have no lines to lose. Rows with a null ``doc_id`` stay as they are and take
 no part. Rows that repeat an id don't remove each other's lines. Blank lines are deleted only inside
@@ -17,6 +19,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,46 @@ from trafficrank.llm.words import slices, stored
 #: Characters that a common block must have to be deleted, and a line to name a document.
 LEAST_CHARS = 30
 
+#: Bits that the search for a longest common subsequence may keep; longer inputs are halved first.
+KEPT_BITS = 2**28
+
+
+def _growth(a: list, b: list) -> Iterator[int]:
+    """For each start of ``a``, a bit per item of ``b``: 0 where the longest common subsequence grows."""
+    places: dict = {}
+    for j, x in enumerate(b):
+        places[x] = places.get(x, 0) | 1 << j
+    row = every = (1 << len(b)) - 1
+    for x in a:
+        hits = row & places.get(x, 0)
+        row = (row + hits | row - hits) & every
+        yield row
+
+
+def longest_common_subsequence(a: list, b: list, kept_bits: int = KEPT_BITS) -> list[tuple[int, int]]:
+    """Places of a longest common subsequence in ``a`` and ``b``, in ascending order."""
+    if len(a) > 1 and len(a) * len(b) > kept_bits:
+        half = len(a) // 2
+        lengths = []
+        for part, other in ((a[:half], b), (a[:half - 1 : -1], b[::-1])):
+            for row in _growth(part, other):
+                last = row
+            lengths.append([0, *accumulate(bit == "0" for bit in reversed(f"{last:0{len(b)}b}"))])
+        cut = max(range(len(b) + 1), key=lambda j: lengths[0][j] + lengths[1][len(b) - j])
+        rest = longest_common_subsequence(a[half:], b[cut:], kept_bits)
+        return longest_common_subsequence(a[:half], b[:cut], kept_bits) + [(i + half, j + cut) for i, j in rest]
+    rows = [(1 << len(b)) - 1, *_growth(a, b)]
+    found, i, j = [], len(a), len(b)
+    while i and j:
+        if rows[i] >> j - 1 & 1:
+            j -= 1
+        else:
+            i -= 1
+            if rows[i] >> j - 1 & 1:
+                j -= 1
+                found.append((i, j))
+    return found[::-1]
+
 
 def patience_diff(a: list, b: list) -> list[tuple[int, int]]:
     """Aligned places of equal items in ``a`` and ``b``, in ascending order."""
@@ -57,11 +100,34 @@ def patience_diff(a: list, b: list) -> list[tuple[int, int]]:
             i_end, j_end, link = k, m, before
         if piles:
             open_parts.append((i, i_end, j, j_end))
+        elif in_a.keys() & in_b.keys():
+            ours = [k for k in range(i, i_end) if a[k] in in_b]
+            theirs = [k for k in range(j, j_end) if b[k] in in_a]
+            found += [(ours[k], theirs[m]) for k, m in longest_common_subsequence([a[k] for k in ours], [b[k] for k in theirs])]
     return sorted(found)
 
 
+def least_runs(sizes: list[int], least: int) -> set[tuple[int, int]]:
+    """Start and end of the shortest runs of ``least`` characters from each line with text on, and up to each.
+
+    Together they cover every longer run, apart from blank lines at its ends.
+    """
+    out = set()
+    start = total = 0
+    for end, size in enumerate(sizes, 1):
+        total += size
+        while total - sizes[start] >= least:
+            if sizes[start] and total - size < least:
+                out.add((start, end))
+            total -= sizes[start]
+            start += 1
+        if size and total >= least:
+            out.add((start, end))
+    return out
+
+
 def common_lines(earlier: list[int], later: list[int], sizes: list[int], least: int) -> set[int]:
-    """Lines of ``later`` in aligned common blocks of at least ``least`` characters."""
+    """Lines of ``later`` in common blocks of at least ``least`` characters, aligned or not."""
     out: set[int] = set()
     block: list[int] = []
     last = (-2, -2)
@@ -72,6 +138,15 @@ def common_lines(earlier: list[int], later: list[int], sizes: list[int], least:
             block = []
         block.append(j)
         last = (i, j)
+    held = set(earlier)
+    if sum(size for k, (x, size) in enumerate(zip(later, sizes)) if k not in out and x in held) >= least:
+        # Lines that can't be in a block any more part the others.
+        size_of = dict(zip(later, sizes))
+        runs = {tuple(earlier[i:j]) for i, j in least_runs([size_of.get(x, least) for x in earlier], least)}
+        left = [None if k in out else x for k, x in enumerate(later)]
+        for i, j in least_runs([least if x is None else size for x, size in zip(left, sizes)], least):
+            if tuple(left[i:j]) in runs:
+                out.update(range(i, j))
     return out
 
 
