@@ -64,6 +64,14 @@ def test_shared_lines(docs):
     assert got == {(1, 1, 0), (2, 1, 1), (3, 1, 0), (4, 3, 0), (5, 3, 1), (6, 0, 0), (7, 1, 0), (8, 2, 0), (None, 1, 0), (9, 1, 0)}
 
 
+def test_documents_that_share_only_short_lines(spark):
+    verse = "\n".join(f"short {i}" for i in range(8))
+    texts = {1: verse, 2: verse, 3: f"own start\n\nshort 2\n\nshort 3\nshort 4\nshort 5\nshort 6\nshort 7\nown end", 4: "short 1\nshort 2\nshort 3\nelse"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    got = {r.row.doc_id: r.text for r in without_shared_lines(table).collect()}
+    assert got == {1: verse, 2: "", 3: "own start\n\nshort 2\n\nown end", 4: texts[4]}
+
+
 def test_host_quality(docs):
     got = {(r.doc_id, r.n_words, r.n_repeat_words, r.base_failed) for r in judge_documents(docs).collect()}
     assert {(1, 200, 0, False), (6, 0, 0, True), (8, 0, 0, True), (9, 3000, 3000, True), (5, 120, 0, False)} <= got

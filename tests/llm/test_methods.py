@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from trafficrank.llm.bit_sliced_search import BitSlices
 from trafficrank.llm.lexicon_bpe import Lexicon, LexiconEncoder, Merges, compile_lexicon
-from trafficrank.llm.line_alignment import common_lines, longest_common_subsequence, patience_diff
+from trafficrank.llm.line_alignment import common_lines, longest_common_subsequence, patience_diff, run_codes
 from trafficrank.llm.near_duplicates import super_minhash
 from trafficrank.llm.packing import pack_lengths
 from trafficrank.llm.page_text import main_text
@@ -147,6 +147,16 @@ def test_longest_common_subsequence(a, b, kept_bits):
     assert len(pairs) == lengths[-1][-1]
 
 
+def test_equal_runs_of_short_lines_have_equal_codes():
+    rng = np.random.default_rng(1)
+    code, size = rng.integers(0, 2**64, 5, np.uint64), np.array([0, 10, 12, 30, 29])
+    docs = [[1, 0, 2, 1, 3], [], [4, 1, 0, 2, 1], [2, 2], [3]]
+    lines = np.array([x for d in docs for x in d])
+    codes, counts = run_codes(code[lines], size[lines], np.cumsum([len(d) for d in docs]), 30)
+    assert counts.tolist() == [4, 0, 2, 0, 1]
+    assert codes[0] == codes[5] and codes[3] == codes[6] == code[3] and len(set(codes.tolist())) == 5
+
+
 def test_main_text_of_a_page():
     # A made-up page with the usual parts around an article.
     page = (

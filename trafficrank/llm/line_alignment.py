@@ -1,8 +1,9 @@
 """Removal of lines that a document shares with an earlier one, by pairwise alignment.
 
-Every line of some length names the first document that holds it. A document is compared with the
-documents that its lines name, those named by its rarest lines first, so the number of pairs
-follows the number of lines, however many documents share one. Each pair is aligned by patience
+Every line of some length names the first document that holds it, and so does every run of
+neighbouring shorter lines that reaches this length. A document is compared with the documents that
+its runs name, those named by its rarest ones first, so the number of pairs follows the number of
+lines, however many documents share one. Each pair is aligned by patience
 diff: lines that are unique in both documents anchor the alignment, and it grows from there; parts
 without such lines are aligned by their longest common subsequence. Common blocks of aligned lines
 are deleted from the later document. An alignment pairs each line once and in order, so blocks that
@@ -21,18 +22,24 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficrank.llm.words import slices, stored
+from trafficrank.llm.words import longs, slices, stored
 
-#: Characters that a common block must have to be deleted, and a line to name a document.
+#: Characters that a common block must have to be deleted, and a run of lines to name a document.
 LEAST_CHARS = 30
 
 #: Bits that the search for a longest common subsequence may keep; longer inputs are halved first.
 KEPT_BITS = 2**28
 
+#: An odd number and its inverse modulo 2**64, for codes of runs that don't depend on their place.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
+
 
 def _growth(a: list, b: list) -> Iterator[int]:
     """For each start of ``a``, a bit per item of ``b``: 0 where the longest common subsequence grows."""
@@ -150,6 +157,23 @@ def common_lines(earlier: list[int], later: list[int], sizes: list[int], least:
     return out
 
 
+def run_codes(codes: np.ndarray, sizes: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the shortest runs of ``least`` characters from each line with text on, and the runs each document has.
+
+    The lines of all documents follow one another, and ``ends`` has the place after each document's last line. Any
+    common block of ``least`` characters starts with such a run, apart from blank lines.
+    """
+    powers, inverse = (np.cumprod(np.append(np.uint64(1), np.full(len(codes), x, np.uint64))) for x in (_BASE, _INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(codes * powers[:-1]))
+    chars = np.append(0, np.cumsum(sizes, dtype=np.int64))
+    starts = np.flatnonzero(sizes > 0)
+    stops = np.searchsorted(chars, chars[starts] + least)
+    doc = np.searchsorted(ends, starts, "right")
+    whole = stops <= ends[doc]
+    starts, stops = starts[whole], stops[whole]
+    return (sums[stops] - sums[starts]) * inverse[starts], np.bincount(doc[whole], minlength=len(ends))
+
+
 def without_shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """For every row of ``docs``: the ``row`` itself, ``text`` without shared lines, ``n_lines`` and ``n_removed``."""
     lines = F.split("text", "\n")
@@ -160,12 +184,21 @@ def without_shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> Dat
         F.transform(lines, lambda x: F.xxhash64(x)).alias("codes"),
         F.transform(lines, lambda x: F.length(F.trim(x))).alias("sizes"),
     )
-    coded = stored(coded.distinct(), "line-codes")
 
-    long_lines = F.filter("codes", lambda _, i: F.get("sizes", i) >= least_chars)
-    held = coded.select("id", F.explode(F.array_distinct(long_lines)).alias("line"))
-    holders = held.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("first != last")
-    pairs = held.join(holders, "line").where("first < id").groupBy("id", "first").agg(F.min("n").alias("rarity"))
+    def add_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            ends = np.cumsum(pc.list_value_length(part.column("codes")).to_numpy(zero_copy_only=False), dtype=np.int64)
+            codes = part.column("codes").flatten().to_numpy().view(np.uint64)
+            runs, counts = run_codes(codes, part.column("sizes").flatten().to_numpy(), ends, least_chars)
+            runs = longs(np.split(runs, np.cumsum(counts)[:-1]))
+            yield pa.RecordBatch.from_arrays([*part.columns, runs], names=[*part.schema.names, "runs"])
+
+    kinds = "id long, key long, codes array<long>, sizes array<int>, runs array<long>"
+    coded = stored(coded.distinct().mapInArrow(add_runs, kinds), "line-codes")
+
+    held = coded.select("id", F.explode(F.array_distinct("runs")).alias("run"))
+    holders = held.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("first != last")
+    pairs = held.join(holders, "run").where("first < id").groupBy("id", "first").agg(F.min("n").alias("rarity"))
     sources = coded.select(F.col("id").alias("first"), F.col("codes").alias("source"))
     partners = pairs.join(sources, "first").groupBy("id").agg(F.collect_list(F.struct("rarity", "first", "source")).alias("partners"))
 
