@@ -168,3 +168,14 @@ def test_main_text_of_a_page():
     plain = "<div><a href=/a>Menu</a></div>" * 4 + "<p>" + "long text " * 20 + "</p><p>Short end.</p>" + "<div><a href=/b>More</a></div>" * 4
     assert main_text(plain).split("\n")[-1] == "Short end." and "Menu" not in main_text(plain)
     assert main_text("") == "" and main_text("<") == "<"
+
+
+def test_marked_wrappers_and_open_elements_keep_the_article():
+    story = "<h1>Head</h1><p>" + "long text " * 20
+    want = "Head\n" + ("long text " * 20).strip()
+    assert main_text(f"<div class='content has-sidebar'><article>{story}</article></div>") == want
+    assert main_text(f"<form><div id=search>{story}</div></form><div class=ad>Buy</div>") == want
+    assert main_text(f"<article>{story}</article><div class=related><article>Teaser</article></div>") == want
+    assert main_text(f"<article><p class=ad>Buy{story}</article>") == want
+    assert main_text(f"<ul><li class=share>Share<li>{story}</ul>") == want
+    assert main_text(f"<table><tr><td class=ad>Buy<td>{story}</table>") == want

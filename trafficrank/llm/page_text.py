@@ -1,7 +1,8 @@
 """The main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that every block becomes a line; lines of menus, notices and other parts
-around the article count as empty, and link texts don't count. Text lengths are summed over a
+around the article count as empty, and link texts don't count. A class, an id or a role only hints at
+such a part: if it holds the longest article element or most of the page's text, it is kept. Text lengths are summed over a
 sliding window of lines. The article starts where the sum surges and ends where it dives to
 nothing; all lines between are kept.
 
@@ -12,8 +13,11 @@ ignored. An empty table gives an empty result.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
+from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +34,9 @@ BLOCKS = frozenset(
 )
 #: Elements that never hold main text.
 OUTSIDE = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template textarea title video".split()
+    "aside audio button canvas datalist dialog footer head iframe menu nav noscript object script select style svg template textarea title video".split()
 )
-#: Words in a class, an id or a role that mark such an element.
+#: Words in a class, an id or a role, or tags, that mark an element which rarely holds main text.
 MARKS = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus"
     " footer form masthead menu modal nav navbar navigation newsletter notice notification popup promo related respond search share sharing"
@@ -40,42 +44,83 @@ MARKS = frozenset(
 )
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MAIN = frozenset(["article", "main"])
+CELLS = frozenset(["td", "th"])
+ROWS = frozenset(["tbody", "tfoot", "thead"])
+#: What a start tag closes if it is still open, and the elements beyond which it closes nothing.
+CLOSES = {
+    "body": ({"head"}, ()),
+    "li": ({"li"}, {"menu", "ol", "ul"}),
+    "tr": ({"tr"}, {"table"}),
+    **dict.fromkeys(["dd", "dt"], ({"dd", "dt"}, {"dl"})),
+    **dict.fromkeys(CELLS, (CELLS, {"table", "tr"})),
+    **dict.fromkeys(ROWS, (ROWS, {"table"})),
+}
+CLOSES_P = ({"p"}, {"button", "caption", "table", "td", "th"})
+
+
+class Element(NamedTuple):
+    """An open element, with what holds for the text in it."""
+
+    tag: str
+    outside: bool = False
+    link: bool = False
+    #: The number of the outermost article element around the text, or 0.
+    main: int = 0
+    #: The numbers of the marked elements around the text.
+    marks: tuple[int, ...] = ()
 
 
 class Lines(HTMLParser):
-    """A page's lines: text, characters outside links, and whether the line is in an article element."""
+    """A page's lines, each with the elements around its pieces of text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
-        self.parts: list[str] = []
-        self.plain = self.main = self.links = 0
-        self.outside, self.depth = "", 0
+        self.lines: list[list[tuple[str, Element]]] = [[]]
+        self.open = [Element("")]
+        self.n_main = self.n_marks = 0
+        #: The marked elements around each article element.
+        self.around: dict[int, tuple[int, ...]] = {}
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.lines.append((text, self.plain, self.main > 0))
-        self.parts, self.plain = [], 0
+        if self.lines[-1]:
+            self.lines.append([])
+
+    def close_open(self, tags: Collection[str], beyond: Collection[str]) -> None:
+        for k in range(len(self.open) - 1, 0, -1):
+            if self.open[k].tag in tags:
+                del self.open[k:]
+                return
+            if self.open[k].tag in beyond:
+                return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.outside:
-            self.depth += tag == self.outside
-            return
         if tag in BLOCKS:
-            self.end_line()
-        elif tag in ("br", "td", "th"):
-            self.parts.append(" ")
+            self.close_open(*CLOSES_P)
+        if tag in CLOSES:
+            self.close_open(*CLOSES[tag])
+        around = self.open[-1]
+        if not around.outside:
+            if tag in BLOCKS:
+                self.end_line()
+            elif tag == "br" or tag in CELLS:
+                self.lines[-1].append((" ", around))
         if tag in EMPTY:
             return
-        marked = tag not in MAIN and tag not in ("html", "body") and any(
-            not MARKS.isdisjoint(re.split(r"[^a-z]+", (value or "").lower())) for name, value in attrs if name in ("class", "id", "role")
-        )
-        if tag in OUTSIDE or marked or tag == "header" and not self.main:
-            self.outside, self.depth = tag, 1
-            self.lines.append(("", 0, False))
-        self.main += tag in MAIN and not self.outside
-        self.links += tag == "a" and not self.outside
+        _, outside, link, main, marks = around
+        if not outside:
+            outside = tag in OUTSIDE or tag == "header" and not main
+            marked = tag == "form" or tag not in MAIN and tag not in ("html", "body") and any(
+                not MARKS.isdisjoint(re.split(r"[^a-z]+", (value or "").lower())) for name, value in attrs if name in ("class", "id", "role")
+            )
+            if marked:
+                self.n_marks += 1
+                marks = (*marks, self.n_marks)
+            if tag in MAIN and not main:
+                self.n_main = main = self.n_main + 1
+                self.around[main] = marks
+        self.open.append(Element(tag, outside, link or tag == "a", main, marks))
+        if outside and not around.outside:
+            self.lines[-1].append(("", self.open[-1]))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -83,30 +128,45 @@ class Lines(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.outside:
-            # An element left open ends with the page's body at the latest.
-            self.depth -= tag == self.outside
-            if not self.depth or tag in ("body", "html"):
-                self.outside = ""
-            return
-        if tag in BLOCKS:
+        block = tag in BLOCKS or tag in CELLS or tag in OUTSIDE
+        self.close_open((tag,), () if block else BLOCKS | CELLS)
+        if tag in BLOCKS and not self.open[-1].outside:
             self.end_line()
-        self.main -= tag in MAIN and self.main > 0
-        self.links -= tag == "a" and self.links > 0
 
     def handle_data(self, data: str) -> None:
-        if not self.outside:
-            self.parts.append(data)
-            self.plain += 0 if self.links else len(data.strip())
+        if not self.open[-1].outside:
+            self.lines[-1].append((data, self.open[-1]))
 
 
-def main_text(html: str) -> str:
-    """The blocks of the article in ``html``, joined by line ends."""
+def page_lines(html: str) -> list[tuple[str, int, int]]:
+    """Each line's text, its characters outside links, and the number of its article element or 0."""
     page = Lines()
     page.feed(html)
     page.close()
-    page.end_line()
-    lines = page.lines
+    total, by_main, by_mark = 0, Counter(), Counter()
+    for data, at in chain.from_iterable(page.lines):
+        size = 0 if at.link else len(data.strip())
+        total += size
+        by_main[at.main] += size
+        for mark in at.marks:
+            by_mark[mark] += size
+    longest = max(page.around, key=by_main.__getitem__, default=0)
+    kept = {mark for mark, size in by_mark.items() if 2 * size > total} | set(page.around.get(longest, ()))
+    lines = []
+    for line in page.lines:
+        pieces = [(data, at) for data, at in line if kept.issuperset(at.marks)]
+        text = " ".join("".join(data for data, _ in pieces).split())
+        if text:
+            lines.append((text, sum(len(data.strip()) for data, at in pieces if not at.link), max(at.main for _, at in pieces)))
+        elif any(at.outside or not kept.issuperset(at.marks) for _, at in line) and lines and lines[-1][0]:
+            # However long a part around the article is, it is one gap in the text.
+            lines.append(("", 0, 0))
+    return lines
+
+
+def main_text(html: str) -> str:
+    """The blocks of the article in ``html``, joined by line ends."""
+    lines = page_lines(html)
     if any(inside for *_, inside in lines):
         # The page says where its article is: its lines count in full, all others not at all.
         sizes = [SURGE if inside else 0 for *_, inside in lines]
