@@ -179,3 +179,12 @@ def test_marked_wrappers_and_open_elements_keep_the_article():
     assert main_text(f"<article><p class=ad>Buy{story}</article>") == want
     assert main_text(f"<ul><li class=share>Share<li>{story}</ul>") == want
     assert main_text(f"<table><tr><td class=ad>Buy<td>{story}</table>") == want
+
+
+def test_text_lengths_choose_the_article():
+    story = "<h2>Head</h2><p>One.</p><p>Two.</p>" + ("<p>" + "long text " * 20 + "</p>") * 3
+    want = ["Head", "One.", "Two.", *[("long text " * 20).strip()] * 3]
+    assert main_text(f"<div>{story}</div>").split("\n") == want
+    teasers = "<article><h3>Other</h3><p>A short teaser.</p></article>" * 5
+    assert main_text(f"<div>{story}</div>{teasers}").split("\n") == want
+    assert main_text(f"<article><h1>News</h1><p>A short article.</p></article><p>{'other text ' * 6}</p>") == "News\nA short article."

@@ -3,8 +3,10 @@
 Markup is stripped so that every block becomes a line; lines of menus, notices and other parts
 around the article count as empty, and link texts don't count. A class, an id or a role only hints at
 such a part: if it holds the longest article element or most of the page's text, it is kept. Text lengths are summed over a
-sliding window of lines. The article starts where the sum surges and ends where it dives to
-nothing; all lines between are kept.
+sliding window of lines. A region of text starts where the sum surges, or at the headline before that,
+and ends where it dives to nothing; all lines between are kept. An article element is a region of its
+own, however short. Its text counts for more than other text when the longest region decides whether
+the page's article is in such elements or outside them.
 
 Null and empty pages have an empty text. Repeated rows are treated alike. Other columns are
 ignored. An empty table gives an empty result.
@@ -14,7 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from html.parser import HTMLParser
 from itertools import chain
 from typing import NamedTuple
@@ -27,6 +29,8 @@ from trafficrank.llm.words import slices
 
 #: Lines in a window, and the characters in it from which the text surges.
 WINDOW, SURGE = 3, 80
+#: How many times its length a text in an article element counts.
+HINT = 4
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form"
@@ -44,6 +48,7 @@ MARKS = frozenset(
 )
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MAIN = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CELLS = frozenset(["td", "th"])
 ROWS = frozenset(["tbody", "tfoot", "thead"])
 #: What a start tag closes if it is still open, and the elements beyond which it closes nothing.
@@ -68,6 +73,7 @@ class Element(NamedTuple):
     main: int = 0
     #: The numbers of the marked elements around the text.
     marks: tuple[int, ...] = ()
+    heading: bool = False
 
 
 class Lines(HTMLParser):
@@ -106,7 +112,7 @@ class Lines(HTMLParser):
                 self.lines[-1].append((" ", around))
         if tag in EMPTY:
             return
-        _, outside, link, main, marks = around
+        _, outside, link, main, marks, heading = around
         if not outside:
             outside = tag in OUTSIDE or tag == "header" and not main
             marked = tag == "form" or tag not in MAIN and tag not in ("html", "body") and any(
@@ -118,7 +124,7 @@ class Lines(HTMLParser):
             if tag in MAIN and not main:
                 self.n_main = main = self.n_main + 1
                 self.around[main] = marks
-        self.open.append(Element(tag, outside, link or tag == "a", main, marks))
+        self.open.append(Element(tag, outside, link or tag == "a", main, marks, heading or tag in HEADINGS))
         if outside and not around.outside:
             self.lines[-1].append(("", self.open[-1]))
 
@@ -138,8 +144,8 @@ class Lines(HTMLParser):
             self.lines[-1].append((data, self.open[-1]))
 
 
-def page_lines(html: str) -> list[tuple[str, int, int]]:
-    """Each line's text, its characters outside links, and the number of its article element or 0."""
+def page_lines(html: str) -> list[tuple[str, int, int, bool]]:
+    """Each line's text, its characters outside links, the number of its article element or 0, and whether it's a heading."""
     page = Lines()
     page.feed(html)
     page.close()
@@ -157,29 +163,50 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
         pieces = [(data, at) for data, at in line if kept.issuperset(at.marks)]
         text = " ".join("".join(data for data, _ in pieces).split())
         if text:
-            lines.append((text, sum(len(data.strip()) for data, at in pieces if not at.link), max(at.main for _, at in pieces)))
+            size = sum(len(data.strip()) for data, at in pieces if not at.link)
+            lines.append((text, size, max(at.main for _, at in pieces), any(at.heading for _, at in pieces)))
         elif any(at.outside or not kept.issuperset(at.marks) for _, at in line) and lines and lines[-1][0]:
             # However long a part around the article is, it is one gap in the text.
-            lines.append(("", 0, 0))
+            lines.append(("", 0, 0, False))
     return lines
 
 
+def dense_regions(lines: list[tuple[str, int, int, bool]], surge: int) -> list[list[int]]:
+    """Places of the lines of each region where the text in a window reaches ``surge``."""
+    sizes = [size for _, size, *_ in lines]
+    sums = [sum(sizes[i : i + WINDOW]) for i in range(len(sizes))]
+    regions, inside, headline = [], False, None
+    for i, size in enumerate(sizes):
+        if not sums[i]:
+            inside, headline = False, None
+        elif not inside and size and sums[i] >= surge:
+            inside = True
+            regions.append([*range(i if headline is None else headline, i)])
+        elif not inside and lines[i][3] and headline is None:
+            headline = i
+        if inside and (size or any(sizes[i + 1 : i + WINDOW])):
+            regions[-1].append(i)
+    return regions
+
+
 def main_text(html: str) -> str:
     """The blocks of the article in ``html``, joined by line ends."""
     lines = page_lines(html)
-    if any(inside for *_, inside in lines):
-        # The page says where its article is: its lines count in full, all others not at all.
-        sizes = [SURGE if inside else 0 for *_, inside in lines]
-    else:
-        sizes = [plain for _, plain, _ in lines]
-    sums = [sum(sizes[i : i + WINDOW]) for i in range(len(sizes))]
-    surge = min(SURGE, max(sums, default=0))
-    kept, inside = [], False
-    for i, (text, _, main) in enumerate(lines):
-        inside = sums[i] > 0 and (inside or sums[i] >= surge and sizes[i] > 0)
-        if inside and text and (sizes[i] > 0 or main or any(sizes[i + 1 : i + WINDOW])):
-            kept.append(text)
-    return "\n".join(kept)
+    articles: dict[int, list[int]] = {}
+    for i, (_, _, main, _) in enumerate(lines):
+        if main:
+            articles.setdefault(main, []).append(i)
+    # Text in article elements leaves a gap in the text around them.
+    around = [("", 0, 0, False) if line[2] else line for line in lines]
+    sums = [sum(size for _, size, *_ in around[i : i + WINDOW]) for i in range(len(around))]
+    others = dense_regions(around, max(1, min(SURGE, max(sums, default=0))))
+
+    def longest(regions: Iterable[list[int]]) -> int:
+        return max((sum(lines[i][1] for i in region) for region in regions), default=0)
+
+    if articles and HINT * longest(articles.values()) >= longest(others):
+        return "\n".join(lines[i][0] for region in articles.values() for i in region)
+    return "\n".join(around[i][0] for region in others for i in region if around[i][0])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
