@@ -11,6 +11,7 @@ from tests.conftest import as_bag
 from trafficrank.functions.periods import hour_file_name
 from trafficrank.schemas import BLACKLIST
 from trafficrank.streaming.reports import hourly_reports_stream, read_reports
+from trafficrank.streaming import totals
 from trafficrank.streaming.landing import run_until_done
 
 H = [dt.datetime(2024, 3, 15, h) for h in range(3)]
@@ -59,3 +60,20 @@ def test_restart_reports_only_the_new_hour(spark, scratch):
     run_until_done(hourly_reports_stream(spark, landing, blocked, out, ckpt, n=1))
     final = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(out, "**", "*"), recursive=True) if os.path.isfile(p)}
     assert final == after
+
+
+def test_lines_of_an_hour_that_land_later_add_to_its_totals(spark, scratch, monkeypatch):
+    monkeypatch.setattr(totals, "SUM_EVERY", 2)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    blocked = spark.createDataFrame([("bb", "Hidden")], BLACKLIST)
+    arrivals = [("20240315-000000", "aa Alpha 3 0"), ("20240315-000001", "aa Beta 4 0\nbb Hidden 5 0"), ("unnamed", "aa Alpha 1 0"), ("nameless", "aa Alpha 2 0\naa Beta x 0")]
+    for name, lines in arrivals:
+        with gzip.open(f"{landing}/pageviews-{name}.gz", "wt", encoding="utf-8") as f:
+            f.write(lines + "\n")
+        for start in (totals.domain_hour_totals_stream, totals.blacklist_removed_stream):
+            run_until_done(start(spark, landing, blocked, f"{scratch}/{start.__name__}", f"{scratch}/{start.__name__}-ckpt"))
+    got = totals.latest_values(spark, f"{scratch}/domain_hour_totals_stream", ["period_start", "domain_code"], ["views", "row_count"])
+    assert as_bag(got.collect()) == as_bag([(H[0], "aa", 7, 2), (None, "aa", 3, 3)])
+    got = totals.latest_values(spark, f"{scratch}/blacklist_removed_stream", ["period_start"], ["rows_removed", "views_removed", "rows_kept"])
+    assert as_bag(got.collect()) == as_bag([(H[0], 1, 5, 2), (None, 0, 0, 3)])
