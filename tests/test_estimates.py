@@ -153,3 +153,14 @@ def test_long_tail_share_keeps_domains_without_titles(spark, scratch):
     rows = [(file, "a", None, 1), (file, "b", "x", 1), (file, "b", "y", 2), (file, "b", None, 1)]
     got = {r.domain_code: (r.pages, r.single_view_pages, r.single_share) for r in long_tail_share(spark, _tables(spark, scratch + "/t", rows)).collect()}
     assert got == {"a": (0, 0, 0.0), "b": (2, 1, 0.5)}
+
+
+def test_outages_and_short_histories_are_scored(spark, scratch):
+    name = "2024/2024-03/pageviews-202403{:02d}-{:02d}0000.gz"
+    hours = [(day, hour) for day in range(1, 6) for hour in range(24)]
+    rows = [(name.format(*h), "steady", "Page", 1000) for h in hours]
+    rows += [(name.format(*h), "outage", "Page", 1000) for h in hours if h != (4, 7)]
+    rows += [(name.format(5, hour), "new", "Page", 9000 if hour == 20 else 500) for hour in range(12, 24)]
+    got = forecasting.domain_traffic_anomalies(spark, _tables(spark, scratch + "/t", rows)).collect()
+    found = {(r.domain_code, r.period_start.day, r.period_start.hour, r.views, r.expected_views, r.direction) for r in got}
+    assert found == {("outage", 4, 7, 0, 1000, "drop"), ("new", 5, 20, 9000, 500, "spike")}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trafficrank.functions.periods import from_hour_index, hour_index, ntz_lit, parse_iso_param
 from trafficrank.operators.ranking import DEFAULT_TOP_N
 from trafficrank.plans.history import clean_history
+from trafficrank.session import materialise
 
 
 def ewma_scores(clean: DataFrame, first_hour: dt.datetime, last_hour: dt.datetime, alpha: float = 0.3) -> DataFrame:
@@ -98,6 +99,24 @@ def forecast_domain_hourly_views(spark: SparkSession, tables_dir: str, days: int
     )
 
 
+def _with_absent_hours(views: DataFrame) -> DataFrame:
+    """``views`` with 0 for the hours of the history, from a domain's first one on, in which it has no rows."""
+    hours = views.agg(F.sort_array(F.collect_set("period_start")).alias("hours"))
+    first = views.groupBy("domain_code").agg(F.min("period_start").alias("first"))
+    every = first.crossJoin(F.broadcast(hours)).select(
+        "domain_code", F.explode(F.filter("hours", lambda h: h >= F.col("first"))).alias("period_start")
+    )
+    return every.join(views, ["domain_code", "period_start"], "left").fillna(0, ["views"])
+
+
+def _usual_level(views: DataFrame, keys: list[str]) -> DataFrame:
+    """Median and median absolute deviation of ``x`` per ``keys``, with the number of hours behind them."""
+    median = views.groupBy(*keys).agg(F.percentile_approx("x", 0.5, 10_000).alias("x_median"), F.count("*").alias("n_hours"))
+    return views.join(median, keys).groupBy(*keys, "x_median", "n_hours").agg(
+        F.percentile_approx(F.abs(F.col("x") - F.col("x_median")), 0.5, 10_000).alias("x_mad")
+    )
+
+
 def domain_traffic_anomalies(
     spark: SparkSession, tables_dir: str, threshold: float = 3.5, min_deviation: int = 100, min_days: int = 3
 ) -> DataFrame:
@@ -108,20 +127,19 @@ def domain_traffic_anomalies(
     the same hour of day, the spread its median absolute deviation, and the
     score the modified z-score ``0.6745 * (x - median) / MAD``. An hour is
     flagged when the score exceeds ``threshold`` in size and the views differ
-    from the usual level by at least ``min_deviation``. A domain needs ``min_days``
-    days with that hour of day, since fewer have no usual level. Medians are
-    approximate percentiles, so no domain's history is gathered in one task.
+    from the usual level by at least ``min_deviation``. Hours without rows count
+    as 0 from the domain's first hour on, so an outage is a drop. With fewer than
+    ``min_days`` days at that hour of day, the usual level is that of all the
+    domain's hours. Medians are approximate percentiles, so no domain's history
+    is gathered in one task.
     """
-    views = domain_hour_views(spark, tables_dir).withColumn("slot", F.hour("period_start"))
-    views = views.withColumn("x", F.log1p(F.greatest(F.col("views"), F.lit(0)).cast("double")))
-    median = views.groupBy("domain_code", "slot").agg(
-        F.percentile_approx("x", 0.5, 10_000).alias("x_median"), F.count("*").alias("slot_hours")
-    )
-    with_med = views.join(median, ["domain_code", "slot"])
-    mad = with_med.groupBy("domain_code", "slot").agg(
-        F.percentile_approx(F.abs(F.col("x") - F.col("x_median")), 0.5, 10_000).alias("x_mad")
+    views = _with_absent_hours(materialise(domain_hour_views(spark, tables_dir))).withColumn("slot", F.hour("period_start"))
+    views = materialise(views.withColumn("x", F.log1p(F.greatest(F.col("views"), F.lit(0)).cast("double"))))
+    by_slot = _usual_level(views, ["domain_code", "slot"]).where(F.col("n_hours") >= min_days)
+    by_domain = _usual_level(views, ["domain_code"]).select("domain_code", F.struct("x_median", "x_mad").alias("all_hours"))
+    scored = views.join(by_slot, ["domain_code", "slot"], "left").join(by_domain, "domain_code").select(
+        "period_start", "domain_code", "views", "x", *[F.coalesce(c, F.col("all_hours")[c]).alias(c) for c in ("x_median", "x_mad")]
     )
-    scored = with_med.join(mad, ["domain_code", "slot"])
     score = F.lit(0.6745) * (F.col("x") - F.col("x_median")) / F.greatest(F.col("x_mad"), F.lit(0.05))
     expected = F.round(F.expm1(F.col("x_median"))).cast("bigint")
     return (
@@ -130,7 +148,6 @@ def domain_traffic_anomalies(
         .where(
             (F.abs(F.col("score")) > threshold)
             & (F.abs(F.col("views") - F.col("expected_views")) >= min_deviation)
-            & (F.col("slot_hours") >= min_days)
         )
         .select(
             "period_start",
