@@ -41,7 +41,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One document of each group of near-duplicates, the one with the smallest id."""
     gone = near_duplicate_groups(docs).where("NOT kept").select("doc_id", "text_key").distinct()
     key = F.xxhash64("text")
-    return docs.dropDuplicates(["doc_id", "text"]).join(gone, (docs["doc_id"] == gone["doc_id"]) & (key == gone["text_key"]), "left_anti")
+    named = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"])
+    kept = named.join(gone, (named["doc_id"] == gone["doc_id"]) & (key == gone["text_key"]), "left_anti")
+    return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

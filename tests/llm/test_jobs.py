@@ -54,6 +54,13 @@ def test_near_duplicates_equal_an_exhaustive_comparison(spark):
     assert got == group
 
 
+def test_equal_rows_without_an_id_are_kept(spark):
+    rows = [(None, "same"), (None, "same"), (None, None), (None, None), (1, "same"), (1, "same")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, table, "").collect()]
+    assert sorted(got, key=str) == sorted(rows[:5], key=str)
+
+
 def test_repeated_passages(docs):
     got = {(r.row.doc_id, r.n_words, r.n_removed) for r in without_repeated_passages(docs).collect()}
     assert got == {(1, 200, 0), (2, 200, 200), (3, 192, 190), (4, 120, 0), (5, 120, 60), (6, 0, 0), (7, 0, 0), (8, 0, 0), (None, 200, 0), (9, 3000, 0)}
