@@ -21,7 +21,6 @@ each other's words. An empty table gives an empty result.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,17 +28,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficrank.llm.words import WordCodes, joined, signed, slices, stored, windows
+from trafficrank.llm.words import SPACED, WordCodes, joined, signed, slices, stored, windows
 
 WINDOW = 50
 #: Rounds of joining pairs; each leaves about three quarters of the symbols.
 ROUNDS = 8
 #: Most words that one symbol stands for.
 LONGEST = 16
-#: A word and the white space after it.
-SPACED = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
-
-
 
 class Texts:
     """The words of several texts in one array of codes, and where each text ends."""

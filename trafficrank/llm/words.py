@@ -8,6 +8,7 @@ compared across tasks without a shared dictionary. Two different sequences get t
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,9 @@ from trafficrank.session import fresh_dir
 #: Words whose codes a Python worker remembers; beyond it the memory starts afresh.
 REMEMBERED = 300_000
 
+#: A word and the white space after it.
+SPACED = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
+
 _K1, _K2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
