@@ -243,7 +243,7 @@ def _fit(found: DataFrame, per_kind: int) -> RandomField:
     labels = rows["kind"].to_numpy(np.int64)
     # Each drawn word stands for as many as its kind has for each drawn one.
     weight = (np.array(total, float) / np.maximum(np.bincount(labels, minlength=len(KINDS) + 1), 1))[labels]
-    features = np.array(rows["features"].tolist(), np.int64).reshape(len(rows), -1)
+    features = np.array(rows["features"].tolist(), np.int64).reshape(-1, WIDTH - _FEATURES)
     return fit_field(labels, rows["near"].to_numpy(np.int64), rows["alike"].to_numpy(np.int64), features, weight / max(weight.sum(), 1))
 
 
