@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -116,6 +117,12 @@ def from_minute_index(minutes: Column, seconds: Column | None = None) -> Column:
     )
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The ``TIMESTAMP_NTZ`` that many microseconds after 1970-01-01 00:00, the inverse of :func:`epoch_micros`."""
+    seconds = F.pmod(micros, F.lit(60_000_000)).cast("decimal(16,6)") / 1_000_000
+    return from_minute_index(F.floor(micros / 60_000_000), seconds.cast("decimal(16,6)"))
+
+
 def from_hour_index(hours: Column) -> Column:
     """The ``TIMESTAMP_NTZ`` that many hours after 1970-01-01 00:00."""
     return from_minute_index(hours * 60)
@@ -161,32 +168,35 @@ def parse_iso_utc(text: Column) -> Column:
     The hour is required; minutes and seconds are optional; a UTC offset is
     converted and a time without one is taken as UTC.
     """
-    t = text
-    ok = t.rlike(ISO_PATTERN)
+    parts = F.array(*[F.regexp_extract(text, ISO_PATTERN, i) for i in range(1, 8)])
+    return F.when(text.rlike(ISO_PATTERN), _once(parts, _utc_of_parts))
+
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, ISO_PATTERN, i)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` names it.
+
+    Plain expressions are copied for every mention, which makes nested ones grow without bound.
+    """
+    return F.transform(F.array(value), use)[0]
 
-    def num(i: int, default: int) -> Column:
-        return F.coalesce(F.nullif(part(i), F.lit("")).try_cast("int"), F.lit(default))
 
-    local = F.try_make_timestamp_ntz(num(1, 0), num(2, 0), num(3, 0), num(4, 0), num(5, 0), num(6, 0))
-    off = part(7)
-    digits = F.regexp_replace(off, ":", "")
+def _utc_of_parts(parts: Column) -> Column:
+    """The UTC time of the groups of ``ISO_PATTERN``; null if there is no such time."""
+    year, month, day, hour, minute, second = [F.coalesce(F.nullif(parts[i], F.lit("")).try_cast("int"), F.lit(0)) for i in range(6)]
+    digits = F.regexp_replace(parts[6], ":", "")
     sign = F.when(F.substring(digits, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_min = F.when(
-        (off == "") | (off == "Z"), F.lit(0)
-    ).otherwise(
-        sign * (F.substring(digits, 2, 2).cast("int") * 60 + F.substring(digits, 4, 2).cast("int"))
+    offset = F.when(F.length(digits) < 2, F.lit(0)).otherwise(
+        sign * (F.substring(digits, 2, 2).try_cast("int") * 60 + F.substring(digits, 4, 2).try_cast("int"))
     )
-    valid = ok & local.isNotNull() & (num(4, 0) < 24) & (num(5, 0) < 60) & (num(6, 0) < 60)
-    minutes = hour_index(local) * 60 + F.minute(local) - off_min
-    return F.when(valid, from_minute_index(minutes, num(6, 0)))
+    valid = (hour < 24) & (minute < 60) & (second < 60)
+    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    minutes = _epoch_days(midnight) * 1440 + hour * 60 + minute - offset
+    return F.when(valid, _once(minutes, lambda m: from_minute_index(m, second)))
 
 
 def truncate_hour(ts: Column) -> Column:
     """Drop minutes and seconds of a ``TIMESTAMP_NTZ``."""
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    return _once(ts, lambda t: F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)))
 
 
 # --- the same rules for single parameters on the Spark driver ------------------------
@@ -260,13 +270,6 @@ def ntz_lit(value: dt.datetime) -> Column:
 
 
 def hour_range(start: dt.datetime, end: dt.datetime) -> list[dt.datetime]:
-    """Hour starts in ``[start, end)`` after cutting both bounds to the hour."""
-    h = start.replace(minute=0, second=0, microsecond=0)
-    end_h = end.replace(minute=0, second=0, microsecond=0)
-    if end_h < end:
-        end_h += dt.timedelta(hours=1)
-    out = []
-    while h < end_h:
-        out.append(h)
-        h += dt.timedelta(hours=1)
-    return out
+    """Hour starts in ``[start, end)`` after cutting both bounds to the hour: an end of 07:30 leaves out hour 07."""
+    first, last = (t.replace(minute=0, second=0, microsecond=0) for t in (start, end))
+    return [first + dt.timedelta(hours=i) for i in range((last - first) // dt.timedelta(hours=1))]

@@ -21,7 +21,7 @@ ts AS (
          END AS v
   FROM o),
 p AS (
-  SELECT r.*, a.v AS start_ts, b.v AS end_ts,
+  SELECT r.*, a.v AS start_ts, date_trunc('hour', b.v) AS end_ts,
          CASE WHEN r.hourly = false THEN 'day' ELSE 'hour' END AS grain,
          CASE WHEN r.hourly = false THEN date_trunc('day', a.v) ELSE date_trunc('hour', a.v) END AS first_period
   FROM run_requests r

@@ -10,7 +10,9 @@ periods in the data are replaced and every other period is left untouched.
 
 Spark's writer puts no marker into each partition directory, so the marker of
 each period is written after the write has committed. A period without rows
-still gets a header-only file and a marker.
+still gets a header-only file and a marker. A finished report that is written
+again first gives way to a header-only file without a marker, so that a rerun
+which fails leaves a period that counts as not done.
 """
 
 from __future__ import annotations
@@ -52,6 +54,25 @@ def _header_gzip(columns: Sequence[str]) -> bytes:
     return gzip.compress((",".join(columns) + "\n").encode("utf-8"), mtime=0)
 
 
+def _withdraw_reports(spark: SparkSession, output_root: str, grain: str, periods: Iterable[dt.datetime], columns: Sequence[str]) -> None:
+    """Replace the finished reports among ``periods``, markers included, by header-only files, in one write."""
+    finished = [(p,) for p in periods if session.exists(spark, f"{output_root}/{period_dir(p, grain)}/{MARKER}")]
+    if not finished:
+        return
+    parts = ["year", "month", "day"] + (["hour"] if grain == "hour" else [])
+    headers = spark.createDataFrame(finished, "period_start timestamp_ntz").select(
+        *partition_columns(F.col("period_start"), grain), F.lit(",".join(columns)).alias("value")
+    )
+    (
+        headers.repartition(*parts)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .partitionBy(*parts)
+        .text(f"{output_root}/format=csv")
+    )
+
+
 def write_period_reports(
     spark: SparkSession,
     report: DataFrame,
@@ -72,6 +93,7 @@ def write_period_reports(
         return []
     check_root_grain(spark, output_root, grain)
     root = output_root.rstrip("/")
+    _withdraw_reports(spark, root, grain, periods, columns)
     parts = partition_columns(F.col("period_start"), grain)
     part_names = ["year", "month", "day"] + (["hour"] if grain == "hour" else [])
     framed = report.select(*parts, *columns, "period_start")
