@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import gzip
+import io
 import os
 import urllib.error
 
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from tests.conftest import as_bag
 from trafficrank.functions.periods import hour_file_name
 from trafficrank.plans.jobs import MissingInputError, report_from_files, run_backfill, run_period_report
-from trafficrank.schemas import BLACKLIST
-from trafficrank.sinks.reports import MixedGrainError
+from trafficrank.operators.ranking import report_order
+from trafficrank.schemas import BLACKLIST, PERIOD_REPORT, REPORT_COLUMNS
+from trafficrank.sinks.reports import MixedGrainError, write_period_reports
 from trafficrank.sources.files import read_blacklist_file, read_hour_files
 from trafficrank.sources.listing import list_report_root
+from trafficrank.streaming.reports import read_reports
 
 H10 = dt.datetime(2024, 1, 15, 10)
 H11 = dt.datetime(2024, 1, 15, 11)
@@ -270,3 +273,62 @@ def test_fetch_tells_missing_from_failed(scratch, monkeypatch):
     assert list(out["status"]) == ["missing", "failed", "failed", "missing"]
     assert "odd" in out["error"][2]
     assert os.listdir(os.path.join(scratch, "to")) == []
+
+
+def test_fetch_copies_a_changed_source_again(spark, scratch):
+    from trafficrank.sources.fetch import fetch_files
+
+    source, dest = os.path.join(scratch, "dumps", "a b.gz"), os.path.join(scratch, "shared", "2024", "a b.gz")
+    os.makedirs(os.path.dirname(source))
+    manifest = spark.createDataFrame([(f"file://{source.replace(' ', '%20')}", dest)], "source_url string, dest_path string")
+
+    def fetch() -> tuple[str, int]:
+        (row,) = fetch_files(manifest, 1).collect()
+        return row.status, row.bytes
+
+    def publish(text: str, at: int) -> None:
+        with open(source, "w") as f:
+            f.write(text)
+        os.utime(source, (at, at))
+
+    assert fetch() == ("missing", 0)
+    publish("first", 1000)
+    assert fetch() == ("copied", 5)
+    assert fetch() == ("present", 5)
+    publish("later", 2000)
+    assert fetch() == ("copied", 5)
+    with open(dest) as f:
+        assert f.read() == "later"
+    os.rename(source, source + ".old")
+    assert fetch() == ("present", 5)
+    assert sorted(os.listdir(os.path.dirname(dest))) == [".a b.gz.version", "a b.gz"]
+
+
+def test_a_cut_off_download_leaves_the_old_copy(scratch, monkeypatch):
+    from trafficrank.sources import fetch
+
+    class Answer(io.BytesIO):
+        headers = {"Content-Length": "10", "ETag": "v1"}
+
+    dest = os.path.join(scratch, "shared", "a.gz")
+    frame = pd.DataFrame({"source_url": ["http://host.invalid/a.gz"], "dest_path": [dest]})
+    for body, status, held in ((b"0123456789", "copied", b"0123456789"), (b"01234", "failed", b"0123456789"), (b"9876543210", "copied", b"9876543210")):
+        monkeypatch.setattr(fetch.urllib.request, "urlopen", lambda url, timeout, body=body: Answer(body))
+        (out,) = fetch._copy_partition(iter([frame]))
+        assert list(out["status"]) == [status]
+        with open(dest, "rb") as f:
+            assert f.read() == held
+        assert sorted(os.listdir(os.path.dirname(dest))) == [".a.gz.version", "a.gz"]
+        Answer.headers = {"Content-Length": "10", "ETag": f"after {status}"}
+
+
+def test_a_failed_forced_rerun_does_not_look_finished(spark, scratch):
+    src, out = _source(scratch, LINES), os.path.join(scratch, "out")
+    blocked, views = _blocked(spark, scratch), read_hour_files(spark, src, [H10, H11])
+    run_backfill(spark, views, blocked, list_report_root(spark, out), out, H10, H11 + dt.timedelta(hours=1))
+    broken = spark.createDataFrame([(H10, "xx", 1, "Alpha", 1)], PERIOD_REPORT).withColumn("page_title", F.raise_error(F.lit("executor lost")))
+    with pytest.raises(Exception, match="executor lost"):
+        write_period_reports(spark, broken, out, "hour", [H10], REPORT_COLUMNS, report_order())
+    done = sorted(r.path for r in list_report_root(spark, out).where("path LIKE '%/_SUCCESS'").collect())
+    assert [p.split("/")[-2] for p in done] == ["hour=11"]
+    assert {r.period_start for r in read_reports(spark, out, "hour").collect()} == {H11}

@@ -106,3 +106,15 @@ def test_hour_arithmetic_ignores_daylight_saving(spark, zone):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row.hours == 3 and row.minutes == 180
     assert row.next == dt.datetime(2024, 3, 10, 2)
+
+
+def test_range_ends_are_cut_to_the_hour(spark):
+    from trafficrank.functions.periods import hour_range
+    from trafficrank.plans.requests import expand_requests
+
+    start = dt.datetime(2024, 3, 6, 5)
+    assert hour_range(start, dt.datetime(2024, 3, 6, 7, 30)) == [start, start.replace(hour=6)]
+    kind = "run_id long, requested_at timestamp_ntz, execution_datetime string, end_datetime string, hourly boolean, force_reprocess boolean, top_rank int"
+    rows = [(i, start, "2024-03-06T05:00", end, None, None, None) for i, end in enumerate(["2024-03-06T07:30", "2024-03-06T05:59", "2024-03-06 09:15+02:00"])]
+    periods = expand_requests(spark.createDataFrame(rows, kind))
+    assert sorted((r.run_id, r.period_start.hour) for r in periods.collect()) == [(0, 5), (0, 6), (2, 5), (2, 6)]

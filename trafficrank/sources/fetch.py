@@ -3,27 +3,29 @@
 The manifest of files to copy is a DataFrame; it is spread over tasks and each
 task copies its files with ``mapInPandas``, so downloads run in parallel on
 the executors instead of one by one on the Spark driver. A file is written
-under a temporary name and renamed into place, so readers never see a partial
-file, and a file already present with the same size is not copied again. Each
-file yields one status row.
-
-Supported source schemes: ``http``, ``https``, ``file`` and plain paths. The
-destination is a local or mounted shared path, or any URI ``pyarrow.fs``
-understands.
+under a temporary name, checked against the length that the source states, and
+renamed into place, so readers never see a partial file. The source's version
+(ETag or time of change) is kept in a hidden file beside the copy: an unchanged
+file isn't copied again, one that was published anew is. A copy outlives its
+source. Each file yields one status row: ``copied``, ``present``, ``missing`` or
+``failed``.
+
+Sources are ``http`` and ``https`` URLs, and like destinations plain paths and any URI
+that ``pyarrow.fs`` understands.
 """
 
 from __future__ import annotations
 
-import os
-import shutil
 import sys
 import urllib.error
 import urllib.parse
 import urllib.request
 import uuid
 from collections.abc import Iterator
+from typing import IO
 
 import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,61 +44,86 @@ def fetch_manifest(periods: DataFrame, source_prefix: str, dest_root: str) -> Da
     )
 
 
-def _open_source(url: str):
-    """A stream of the file at ``url``; ``FileNotFoundError`` if there is none."""
-    parsed = urllib.parse.urlparse(url)
-    if parsed.scheme in ("http", "https"):
+def _store(uri: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a URI or plain path, and the path there."""
+    parsed = urllib.parse.urlparse(uri)
+    if parsed.scheme in ("", "file"):
+        return pafs.LocalFileSystem(), urllib.parse.unquote(parsed.path) if parsed.scheme else uri
+    # HDFS and object stores; a scheme that isn't known fails with its name.
+    return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def _open_source(url: str) -> tuple[IO[bytes], int | None, str | None]:
+    """A stream of the file at ``url``, its length and its version as far as the source tells them.
+
+    ``FileNotFoundError`` if there is no such file.
+    """
+    if urllib.parse.urlparse(url).scheme in ("http", "https"):
         try:
-            return urllib.request.urlopen(url, timeout=600)
+            answer = urllib.request.urlopen(url, timeout=600)
         except urllib.error.HTTPError as exc:
             if exc.code == 404:
                 raise FileNotFoundError(f"{url}: {exc}") from exc
             raise
-    if parsed.scheme in ("", "file"):
-        return open(urllib.parse.unquote(parsed.path) if parsed.scheme else url, "rb")
-    from pyarrow import fs as pafs
+        length = answer.headers.get("Content-Length")
+        return answer, int(length) if length else None, answer.headers.get("ETag") or answer.headers.get("Last-Modified")
+    store, path = _store(url)
+    info = store.get_file_info(path)
+    if info.type != pafs.FileType.File:
+        raise FileNotFoundError(url)
+    return store.open_input_stream(path, compression=None), info.size, str(info.mtime_ns)
 
-    # HDFS and object stores; a scheme that isn't known fails with its name.
-    filesystem, path = pafs.FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
-    return filesystem.open_input_stream(path)
 
+def _recorded(store: pafs.FileSystem, path: str) -> str | None:
+    if store.get_file_info(path).type != pafs.FileType.File:
+        return None
+    with store.open_input_stream(path) as record:
+        return record.read().decode()
 
-def _local_dest(dest: str) -> str | None:
-    parsed = urllib.parse.urlparse(dest)
-    if parsed.scheme in ("", "file"):
-        return urllib.parse.unquote(parsed.path) if parsed.scheme == "file" else dest
-    return None
+
+def _publish(store: pafs.FileSystem, tmp: str, path: str) -> None:
+    """Put the complete file ``tmp`` in the place of ``path``."""
+    try:
+        store.move(tmp, path)
+    except OSError:
+        # Some stores don't rename onto an existing file: write over it.
+        pafs.copy_files(tmp, path, source_filesystem=store, destination_filesystem=store)
+        store.delete_file(tmp)
 
 
 def _copy_one(url: str, dest: str) -> tuple[str, int, str | None]:
-    local = _local_dest(dest)
-    if local is not None:
-        if os.path.exists(local):
-            # Files only appear by rename, so an existing file is complete.
-            return "present", os.path.getsize(local), None
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        tmp = f"{local}.{uuid.uuid4().hex}.part"
+    store, path = _store(dest)
+    folder, name = path.rsplit("/", 1)
+    record, tmp = f"{folder}/.{name}.version", f"{folder}/.{name}.{uuid.uuid4().hex}.part"
+    store.create_dir(folder, recursive=True)
+    present = store.get_file_info(path)
+    held = present.size if present.type == pafs.FileType.File else None
+    try:
+        source, length, version = _open_source(url)
+    except FileNotFoundError:
+        if held is None:
+            raise
+        return "present", held, "the source is gone"
+    with source:
+        stamp = f"{length} {version}"
+        same = held is not None and (length is not None or version is not None) and length in (None, held)
+        if same and _recorded(store, record) == stamp:
+            return "present", held, None
+        size = 0
         try:
-            with _open_source(url) as src, open(tmp, "wb") as out:
-                shutil.copyfileobj(src, out, CHUNK)
+            with store.open_output_stream(tmp, compression=None) as out:
+                while chunk := source.read(CHUNK):
+                    out.write(chunk)
+                    size += len(chunk)
+            if length not in (None, size):
+                raise OSError(f"{url} ended after {size} of {length} bytes")
+            _publish(store, tmp, path)
         except BaseException:
-            if os.path.exists(tmp):
-                os.remove(tmp)
+            if store.get_file_info(tmp).type == pafs.FileType.File:
+                store.delete_file(tmp)
             raise
-        size = os.path.getsize(tmp)
-        os.replace(tmp, local)
-        return "copied", size, None
-    from pyarrow import fs as pafs
-
-    filesystem, path = pafs.FileSystem.from_uri(dest)
-    filesystem.create_dir(os.path.dirname(path), recursive=True)
-    tmp = f"{path}.{uuid.uuid4().hex}.part"
-    size = 0
-    with _open_source(url) as src, filesystem.open_output_stream(tmp) as out:
-        while chunk := src.read(CHUNK):
-            out.write(chunk)
-            size += len(chunk)
-    filesystem.move(tmp, path)
+    with store.open_output_stream(record) as out:
+        out.write(stamp.encode())
     return "copied", size, None
 
 
