@@ -8,15 +8,17 @@ small next to the history, so these joins move little data.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficrank import session
-from trafficrank.functions.periods import hour_index, ntz_lit, parse_iso_param
+from trafficrank.functions.periods import hour_index, hour_of_file, ntz_lit, parse_iso_param
 from trafficrank.operators.cleaning import drop_blacklisted, flag_blacklisted
 from trafficrank.operators.ranking import DEFAULT_TOP_N, rank_table, top_pages
 from trafficrank.plans.history import clean_history, period_top_pages, period_totals
-from trafficrank.sources.tables import blacklist, history
+from trafficrank.sources.tables import blacklist, history, read_table
 
 
 def daily_reports(clean: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -253,6 +255,38 @@ def mobile_share_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("mobile_share", F.when(both == 0, F.lit(None)).otherwise(F.col("mobile_views") / both))
 
 
+def traffic_cube(views: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Views and pages by date, language, project and access mode, with all subtotals of a date.
+
+    Rows are summed per date and page first. A page belongs to one domain, and a domain to one combination, so
+    the pages of a subtotal are the sum of those below it and no distinct count has to multiply the rows.
+    """
+    # The date is cut out as text and parsed on the totals.
+    label = F.substring(F.substring_index("source_file", "pageviews-", -1), 1, 8).alias("label")
+    clean = drop_blacklisted(views, blocked).where(F.col("domain_code").isNotNull())
+    pages = clean.groupBy(label, "domain_code", "page_title").agg(F.sum("count_views").alias("views"))
+    domains = pages.groupBy("label", "domain_code").agg(F.sum("views").alias("views"), F.count("page_title").alias("pages"))
+    day = hour_of_file(F.concat(F.lit("pageviews-"), F.col("label"), F.lit("-00"))).cast("date")
+    later = F.slice(F.split("domain_code", r"\."), 2, 1 << 30)
+    parts = domains.select(
+        day.alias("day"),
+        F.substring_index("domain_code", ".", 1).alias("language"),
+        F.array_join(F.filter(later, lambda x: x != "m"), ".").alias("project"),
+        F.when(F.array_contains(later, "m"), "mobile").otherwise("desktop").alias("access"),
+        "views",
+        "pages",
+    ).where(F.col("day").isNotNull())
+    split = ["language", "project", "access"]
+    sets = [["day", *kept] for size in range(4) for kept in combinations(split, size)]
+    cube = parts.groupingSets([[F.col(c) for c in kept] for kept in sets], "day", *split)
+    return cube.agg(F.coalesce(F.sum("views"), F.lit(0)).alias("views"), F.sum("pages").alias("pages"))
+
+
+def daily_traffic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily traffic by language, project and access mode with all subtotals, after the blacklist."""
+    return traffic_cube(read_table(spark, tables_dir, "pageviews"), blacklist(spark, tables_dir))
+
+
 def hourly_spike_pages(
     spark: SparkSession,
     tables_dir: str,
