@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import as_bag
 from trafficrank.operators.cleaning import drop_blacklisted
-from trafficrank.plans.ingest import landing_to_parquet_ingest, parse_landed
+from trafficrank.plans.ingest import landing_quarantine, landing_to_parquet_ingest, parse_landed, quarantine_landed, split_landed
+from trafficrank.plans.history import clean_view_history, top_pages_every_day
 from trafficrank.plans.merge import daily_totals, daily_totals_merge, merge_hours
 from trafficrank.sources.tables import read_table, with_hour
 
@@ -50,3 +51,16 @@ def test_ingest_keeps_every_line_once_and_rerun_adds_nothing(spark, data_root, s
     expected = as_bag(parse_landed(read_table(spark, tables, "landing_lines")).collect())
     assert as_bag(landing_to_parquet_ingest(spark, tables, output_root=root).collect()) == expected
     assert as_bag(landing_to_parquet_ingest(spark, tables, output_root=root).collect()) == expected
+
+
+def test_clean_landings_and_empty_tables(spark, data_root, scratch):
+    tables = str(data_root / "sf0.001")
+    lines = read_table(spark, tables, "landing_lines")
+    clean = split_landed(lines)[0]
+    assert quarantine_landed(spark, clean, f"{scratch}/clean").collect() == []
+    for name in ("pageviews", "blocked_pages", "landing_lines"):
+        read_table(spark, tables, name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    for query in (landing_quarantine, landing_to_parquet_ingest, top_pages_every_day, clean_view_history):
+        got = query(spark, scratch)
+        assert got.columns == query(spark, tables).columns
+        assert got.collect() == []

@@ -18,7 +18,7 @@ from trafficrank.operators.ranking import DEFAULT_TOP_N, POLICIES, number_all_pa
 from trafficrank.operators.totals import page_totals
 from trafficrank.plans.ingest import range_by
 from trafficrank.sinks.reports import write_parquet_reports
-from trafficrank.sources.tables import blacklist, history, read_table, with_hour
+from trafficrank.sources.tables import blacklist, history, read_table, read_written, with_hour
 
 
 def clean_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def top_pages_every_day(
         .partitionBy("year", "month", "day")
         .parquet(root)
     )
-    return spark.read.parquet(root).select(*report.columns)
+    return read_written(spark, root, report)
 
 
 def weekly_top_pages(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -127,7 +127,7 @@ def clean_view_history(spark: SparkSession, tables_dir: str, output_root: str |
         .partitionBy("year", "month", "day", "hour")
         .parquet(root)
     )
-    return spark.read.parquet(root).select(*columns)
+    return read_written(spark, root, clean.select(*columns))
 
 
 __all__ = [

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficrank import session
 from trafficrank.functions.periods import hour_of_file
 
 
@@ -37,5 +38,11 @@ def read_partitioned_views(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*keep, hour.alias("hour"))
 
 
+def read_written(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
+    """The rows stored below ``root`` with the columns of ``like``; none if nothing has been written."""
+    session.mkdirs(spark, root)
+    return spark.read.schema(like.schema).parquet(root).select(*like.columns)
+
+
 def blacklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "blocked_pages")
