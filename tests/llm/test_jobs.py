@@ -66,6 +66,34 @@ def test_repeated_passages(docs):
     assert got == {(1, 200, 0), (2, 200, 200), (3, 192, 190), (4, 120, 0), (5, 120, 60), (6, 0, 0), (7, 0, 0), (8, 0, 0), (None, 200, 0), (9, 3000, 0)}
 
 
+def test_repeated_passages_equal_a_plain_search_of_all_windows(spark):
+    """Texts that copy parts of each other, with ids too large for a float and rows without an id among them."""
+    dice, base = random.Random(6), 2**60
+    stock = [[f"p{k}w{i % 61}" for i in range(dice.randrange(45, 140))] for k in range(12)]
+    texts: list[list[str]] = []
+    for i in range(150):
+        text: list[str] = []
+        for _ in range(dice.randrange(1, 5)):
+            source = dice.choice([*stock, *texts[-20:]])
+            begin = dice.randrange(max(1, len(source) - 60))
+            text += source[begin : begin + dice.randrange(30, 130)] + [f"own{i}x{dice.random()}"] * dice.randrange(3)
+        texts.append(text)
+    first: dict[tuple, int] = {}
+    for i, text in enumerate(texts):
+        for k in range(len(text) - 49):
+            first.setdefault(tuple(text[k : k + 50]), i)
+    left = {}
+    for i, text in enumerate(texts):
+        gone = {j for k in range(len(text) - 49) if first[tuple(text[k : k + 50])] < i for j in range(k, k + 50)}
+        left[base + i] = (len(gone), [w for j, w in enumerate(text) if j not in gone])
+    rows = [(base + i, " ".join(t)) for i, t in enumerate(texts)] + [(None, " ".join(stock[0])), (None, None)]
+    dice.shuffle(rows)
+    got = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)).collect()
+    assert {r.row.doc_id: (r.n_removed, r.text.split()) for r in got if r.row.doc_id is not None} == left
+    assert sum(n for n, _ in left.values()) > 5000
+    assert [r.n_removed for r in got if r.row.doc_id is None] == [0, 0]
+
+
 def test_shared_lines(docs):
     got = {(r.row.doc_id, r.n_lines, r.n_removed) for r in without_shared_lines(docs).collect()}
     assert got == {(1, 1, 0), (2, 1, 1), (3, 1, 0), (4, 3, 0), (5, 3, 1), (6, 0, 0), (7, 1, 0), (8, 2, 0), (None, 1, 0), (9, 1, 0)}

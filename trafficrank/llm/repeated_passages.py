@@ -41,7 +41,9 @@ class Texts:
 
     def __init__(self, part: pa.RecordBatch, known: WordCodes):
         self.words = [(t or b"").split() for t in part.column("text").to_pylist()]
-        self.ids = part.column("doc_id").to_numpy(zero_copy_only=False)
+        ids = part.column("doc_id")
+        # Filled first: next to a null, numpy would turn ids into floats and round large ones.
+        self.ids, self.named = ids.fill_null(0).to_numpy(zero_copy_only=False), ids.is_valid().to_numpy(zero_copy_only=False)
         self.codes = np.concatenate([*map(known.of, self.words), np.empty(0, np.uint64)])
         self.ends = np.cumsum(list(map(len, self.words)), dtype=np.int64)
 
@@ -91,10 +93,10 @@ def recompress(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return name[own], low[own], high[own]
 
 
-def _by_document(codes: np.ndarray, ids: np.ndarray, name: str) -> pa.RecordBatch:
-    """Distinct pairs of a code and a document; null ids are left out."""
-    known = ids == ids
-    codes, ids = signed(codes[known]), ids[known].astype(np.int64)
+def _by_document(codes: np.ndarray, texts: Texts, where: np.ndarray, name: str) -> pa.RecordBatch:
+    """Distinct pairs of a code and the document it stands in; documents without an id are left out."""
+    known = texts.named[where]
+    codes, ids = signed(codes[known]), texts.ids[where[known]]
     order = np.lexsort((codes, ids))
     codes, ids = codes[order], ids[order]
     new = np.ones(len(codes), bool)
@@ -112,7 +114,7 @@ def _symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         texts = Texts(part, known)
         name, low, _ = recompress(texts)
-        yield _by_document(name, texts.ids[texts.at(low)], "symbol")
+        yield _by_document(name, texts, texts.at(low), "symbol")
 
 
 def _suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +131,7 @@ def _suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         where = texts.at(start)
         copy = np.array([k in (c or ()) for k, c in zip(part.column("text_key").to_pylist(), part.column("copies").to_pylist(), strict=True)], bool)
         take = (np.cumsum(change)[start] == 0) & ~copy[where]
-        yield _by_document(codes[take], texts.ids[where[take]], "passage")
+        yield _by_document(codes[take], texts, where[take], "passage")
 
 
 def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,8 +183,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     copies = digests.join(first, "sha").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("text_key").alias("copies"))
     copies = stored(copies, "text-copies")
 
-    # Both joins below need the texts by id: Spark deals them out once and reads them twice.
-    suspects = texts.join(stored(by_doc, "shared-symbols"), "doc_id", "left").join(copies, "doc_id", "left").mapInArrow(_suspects, "passage long, doc_id long")
+    marked = texts.join(stored(by_doc, "shared-symbols"), "doc_id", "left").join(copies, "doc_id", "left")
+    suspects = stored(marked.mapInArrow(_suspects, "passage long, doc_id long"), "suspect-passages")
     first = suspects.groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
     repeated = suspects.join(first, "passage").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("passage").alias("repeated"))
     kind = texts.schema["row"].dataType.simpleString()
