@@ -14,7 +14,7 @@ from trafficrank.llm.line_alignment import common_lines, longest_common_subseque
 from trafficrank.llm.near_duplicates import super_minhash
 from trafficrank.llm.packing import pack_lengths
 from trafficrank.llm.page_text import main_text
-from trafficrank.llm.tokens import TextEncoder, tokenizer_path
+from trafficrank.llm.tokens import Remembered, TextEncoder, tokenizer_path
 from trafficrank.llm.wavelet_tokens import WaveletMatrix
 
 TEXTS = ["", " ", "a", "a  b", "\n a\n\n b ", "Don't stop — café été 12,5%", "x<|endoftext|> y", "a\0b c", "tab\tand  \n more   ", "日本語 テスト", "é ́"]
@@ -39,23 +39,37 @@ def test_lexicon_encoding_equals_the_library_and_round_trips():
     library, merges = Tokenizer.from_file(path), Merges(path)
     words = [b"a", b" a", b" and", b" hand", b" hands", b"stop", b" stop", "é".encode()]
     lexicon = Lexicon(compile_lexicon({w: merges.encode(w) for w in words}))
-    assert [lexicon.get(w) for w in words] == [merges.encode(w) for w in words]
-    assert lexicon.get(b" han") is None and lexicon.get(b"") is None and lexicon.get(b" handsome") is None
+    merged = [np.array(merges.encode(w), "<u4").tobytes() for w in words]
+    assert lexicon.get_all([*words, b" han", b"", b" handsome"]) == [*merged, None, None, None]
+    assert merges.encode_all([*words, b"", b" hand" * 40]) == [*merged, b"", np.array(merges.encode(b" hand" * 40), "<u4").tobytes()]
     encoder = LexiconEncoder(merges, lexicon)
 
     @settings(max_examples=150, deadline=None)
     @given(st.text(alphabet="ahnd'sTé \n\t \x1c1,"))
     def check(text):
-        ids = encoder.encode(text)
+        (ids,) = encoder.encode([text])
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids and encoder.decode(ids) == text
 
     check()
     for text in [*TEXTS, "z" * 5000]:
-        ids = encoder.encode(text)
+        (ids,) = encoder.encode([text])
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
         assert encoder.decode(ids) == library.decode(ids.tolist(), skip_special_tokens=False)
 
 
+def test_remembered_pieces_survive_while_they_are_used():
+    asked, memory = [], Remembered(3)
+
+    def encode(new: list[str]) -> list[bytes]:
+        asked.extend(new)
+        return [p.encode() for p in new]
+
+    for wanted in ({"a", "b"}, {"a", "c", "d"}, {"a", "e"}, {"f", "g", "h"}, {"a", "b"}, {"x" * 99}, {"x" * 99}):
+        known = memory.with_all(wanted, encode)
+        assert {p: known[p] for p in wanted} == {p: p.encode() for p in wanted}
+    assert asked.count("a") == 1 and asked.count("b") == 2 and asked.count("x" * 99) == 2
+
+
 @pytest.mark.parametrize("n", [0, 1, 511, 512, 513, 2000])
 def test_wavelet_matrix(n):
     ids = np.random.default_rng(n).integers(0, 40, n).astype(np.uint32)

@@ -18,6 +18,7 @@ import struct
 import tempfile
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficrank.llm.tokens import pieces, tokenizer_path
+from trafficrank.llm.tokens import Remembered, pieces, tokenizer_path
 from trafficrank.llm.words import slices
 
 #: Words in the lexicon, the most frequent of the corpus. Bounds what is sent to the workers.
@@ -33,6 +34,11 @@ LEXICON_WORDS = 50_000
 #: Distinct pieces of text whose ids a Python worker remembers.
 REMEMBERED = 300_000
 
+#: More than the ids of a vocabulary.
+SPAN = 1 << 31
+#: Words that are merged together, and the longest word among them; longer ones are merged by themselves.
+BLOCK, WIDEST = 20_000, 64
+
 #: How byte-level BPE cuts a text into words.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -61,6 +67,61 @@ class Merges:
         self.bytes = {i: bytes(byte[c] for c in token) for token, i in vocab.items() if all(c in byte for c in token)}
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes |= {i: token.encode() for token, i in self.added.items()}
+        # The same merges as sorted tables, for many words at once; a missing pair has the last rank.
+        rank = np.argsort(keys := np.array([a * SPAN + b for a, b in self.pairs], np.int64))
+        self.keys, self.ranks = np.append(keys[rank], -1), np.append(rank, len(rank)).astype(np.int32)
+        self.made = np.array([*(new for _, new in self.pairs.values()), -1], np.int64)
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ranks of pairs; past the end of a word (-1), and where no merge exists, the last one."""
+        key = left * SPAN + right
+        at = np.searchsorted(self.keys[:-1], key)
+        return np.where((self.keys[at] == key) & (right >= 0), self.ranks[at], self.ranks[-1])
+
+    def encode_all(self, words: list[bytes]) -> list[bytes]:
+        """The ids of every word as little-endian uint32, merged step by step in all words of like length together."""
+        out: list[bytes] = [b""] * len(words)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(lengths, kind="stable")
+        for begin in range(0, len(order), BLOCK):
+            rows = order[begin : begin + BLOCK]
+            for k in rows[lengths[rows] > WIDEST].tolist():
+                out[k] = np.array(self.encode(words[k]), "<u4").tobytes()
+            rows = rows[lengths[rows] <= WIDEST]
+            if len(rows):
+                ids = self._merged([words[k] for k in rows.tolist()], int(lengths[rows[-1]]))
+                held = ids >= 0
+                raw, ends = ids[held].astype("<u4").tobytes(), np.cumsum([0, *held.sum(axis=1)]) * 4
+                for k, a, b in zip(rows.tolist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+                    out[k] = raw[a:b]
+        return out
+
+    def _merged(self, words: list[bytes], width: int) -> np.ndarray:
+        """A row of ids for each word, followed by -1."""
+        width += 1
+        text = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8).reshape(-1, width)
+        place = np.arange(width)
+        ids = np.where(place < np.fromiter(map(len, words), np.int64, len(words))[:, None], np.array(self.first)[text], -1)
+        done, rows = np.full_like(ids, -1), np.arange(len(ids))
+        ranks = self.rank(ids[:, :-1], ids[:, 1:])
+        while len(rows):
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(rows)), at]
+            more = best < self.ranks[-1]
+            if not more.all():
+                done[rows[~more]] = ids[~more]
+                rows, ids, ranks, at, best = rows[more], ids[more], ranks[more], at[more], best[more]
+            # The pair becomes one symbol and all after it move up.
+            here, moved = np.arange(len(rows)), np.minimum(place + (place > at[:, None]), width - 1)
+            ids = np.take_along_axis(ids, moved, axis=1)
+            ids[:, -1] = -1
+            ids[here, at] = self.made[best]
+            ranks = np.take_along_axis(ranks, np.minimum(moved[:, :-1], width - 2), axis=1)
+            ranks[:, -1] = self.ranks[-1]
+            ranks[here, at] = self.rank(ids[here, at], ids[here, np.minimum(at + 1, width - 1)])
+            left = at > 0
+            ranks[here[left], at[left] - 1] = self.rank(ids[here[left], at[left] - 1], ids[here[left], at[left]])
+        return done
 
     def encode(self, word: bytes) -> list[int]:
         """Merge the pair of lowest rank, leftmost first, until none is left."""
@@ -146,23 +207,38 @@ class Lexicon:
             file.flush()
             self.map = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
         self.root, *lengths, _ = struct.unpack_from("<8I", self.map)
-        view, at, tables = memoryview(self.map), 32, []
+        at, tables = 32, []
         for length in lengths:
-            tables.append(view[at : at + 4 * length].cast("I"))
+            tables.append(np.frombuffer(self.map, "<u4", length, at))
             at += 4 * length
-        self.starts, self.targets, self.outputs, self.final, self.ends, self.ids = tables
-        self.labels = at
-
-    def get(self, word: bytes) -> list[int] | None:
-        """The ids of ``word``, or None if it isn't in the lexicon."""
-        state, row, labels = self.root, 0, self.labels
-        for i in range(len(word)):
-            arc = self.map.find(word[i : i + 1], labels + self.starts[state], labels + self.starts[state + 1]) - labels
-            if arc < 0:
-                return None
-            row += self.outputs[arc]
-            state = self.targets[arc]
-        return self.ids[self.ends[row] : self.ends[row + 1]].tolist() if self.final[state] else None
+        starts, self.targets, self.outputs, self.final, self.ends, self.ids = tables
+        labels = np.frombuffer(self.map, np.uint8, len(self.targets), at)
+        # Arcs stand by state, then label.
+        self.arcs = np.repeat(np.arange(len(self.final)), np.diff(starts.astype(np.int64))) << 8 | labels
+
+    def get_all(self, words: list[bytes]) -> list[bytes | None]:
+        """The ids of each word as little-endian uint32, or None if it isn't in the lexicon.
+
+        All words take a step through the automaton together.
+        """
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        begin = np.cumsum(lengths) - lengths
+        text = np.frombuffer(b"".join(words), np.uint8)
+        state, row = np.full(len(words), self.root, np.int64), np.zeros(len(words), np.int64)
+        alive, depth = np.arange(len(words)), 0
+        while len(alive := alive[lengths[alive] > depth]):
+            key = state[alive] << 8 | text[begin[alive] + depth]
+            arc = np.minimum(np.searchsorted(self.arcs, key), len(self.arcs) - 1)
+            known = self.arcs[arc] == key if len(self.arcs) else np.zeros(len(alive), bool)
+            state[alive[~known]] = -1
+            alive, arc = alive[known], arc[known]
+            row[alive] += self.outputs[arc]
+            state[alive] = self.targets[arc]
+            depth += 1
+        found = (state >= 0) & (self.final[state] > 0)
+        rows = np.where(found, row, 0)
+        starts, ends = self.ends[rows].tolist(), self.ends[np.minimum(rows + 1, len(self.ends) - 1)].tolist()
+        return [self.ids[a:b].tobytes() if f else None for f, a, b in zip(found.tolist(), starts, ends, strict=True)]
 
 
 class LexiconEncoder:
@@ -171,35 +247,45 @@ class LexiconEncoder:
     def __init__(self, merges: Merges, lexicon: Lexicon):
         self.merges, self.lexicon = merges, lexicon
         self.added = regex.compile("(" + "|".join(map(regex.escape, sorted(merges.added, key=len, reverse=True))) + ")") if merges.added else None
-        self.known: dict[str, bytes] = {}
-
-    def _piece(self, piece: str) -> bytes:
-        ids: list[int] = []
-        for part in self.added.split(piece) if self.added else [piece]:
-            if part in self.merges.added:
-                ids.append(self.merges.added[part])
-                continue
-            for word in WORDS.findall(part):
-                raw = word.encode()
-                found = self.lexicon.get(raw)
-                ids += self.merges.encode(raw) if found is None else found
-        return np.array(ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        cut = pieces(text)
-        known = self.known
-        for piece in set(cut) - known.keys():
-            known[piece] = self._piece(piece)
-        ids = np.frombuffer(b"".join(map(known.__getitem__, cut)), "<u4")
-        if len(known) > REMEMBERED:
-            known.clear()
-        return ids
+        self.known = Remembered(REMEMBERED)
+
+    def _pieces(self, new: list[str]) -> list[bytes]:
+        """The ids of every piece."""
+        words: dict[str, int] = {}
+        parts = []
+        for piece in new:
+            if self.added and self.added.search(piece):
+                # Added tokens are found first; the words between them are merged.
+                cut = [w for c in self.added.split(piece) for w in ([c] if c in self.merges.added else WORDS.findall(c))]
+            else:
+                cut = WORDS.findall(piece)
+            parts.append([words.setdefault(w, len(words)) for w in cut])
+        raw = [w.encode() for w in words]
+        ids = self.lexicon.get_all(raw)
+        for word, i in self.merges.added.items():
+            if word in words:
+                ids[words[word]] = np.array([i], "<u4").tobytes()
+        unseen = [k for k, found in enumerate(ids) if found is None]
+        for k, found in zip(unseen, self.merges.encode_all([raw[k] for k in unseen]), strict=True):
+            ids[k] = found
+        return [ids[p[0]] if len(p) == 1 else b"".join([ids[k] for k in p]) for p in parts]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        cut = [pieces(t) for t in texts]
+        known = self.known.with_all(set().union(*cut), self._pieces)
+        return [np.frombuffer(b"".join(map(known.__getitem__, c)), "<u4") for c in cut]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
         return b"".join(map(self.merges.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=2)
+def merges_of(path: str) -> Merges:
+    """One parsed file per Python worker."""
+    return Merges(path)
+
+
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
     """The ``limit`` most frequent words over all texts, ties in the order of the words."""
 
@@ -226,14 +312,14 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
 
 def encode_documents(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
     """``doc_id``, the ids of every text, and the text that they decode to."""
-    merges = Merges(tokenizer)
-    block = compile_lexicon({w.encode(): merges.encode(w.encode()) for w in frequent_words(docs, lexicon_words)})
+    words = [w.encode() for w in frequent_words(docs, lexicon_words)]
+    block = compile_lexicon({w: np.frombuffer(ids, "<u4").tolist() for w, ids in zip(words, merges_of(tokenizer).encode_all(words), strict=True)})
     sent = docs.sparkSession.sparkContext.broadcast(block)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = LexiconEncoder(Merges(tokenizer), Lexicon(sent.value))
+        encoder = LexiconEncoder(merges_of(tokenizer), Lexicon(sent.value))
         for part in slices(batches):
-            ids = [encoder.encode(t or "") for t in part.column("text").to_pylist()]
+            ids = encoder.encode([t or "" for t in part.column("text").to_pylist()])
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             flat = np.concatenate([*ids, np.empty(0, np.uint32)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(

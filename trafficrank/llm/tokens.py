@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -35,6 +36,33 @@ def pieces(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
+class Remembered:
+    """The ids of pieces that were used of late.
+
+    Two generations are kept: when the younger one is full, it takes the place of the older one, whose
+    pieces are lost unless they have been used since.
+    """
+
+    def __init__(self, size: int):
+        self.size = size
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def with_all(self, wanted: set[str], encode: Callable[[list[str]], list[bytes]]) -> dict[str, bytes]:
+        """Ids by piece, those of all ``wanted`` pieces among them."""
+        if len(self.young) > self.size:
+            self.young, self.old = {}, self.young
+        young, old = self.young, self.old
+        missing = wanted - young.keys()
+        held = missing & old.keys()
+        young.update((p, old[p]) for p in held)
+        new = list(missing - held)
+        found = dict(zip(new, encode(new), strict=True))
+        long = {p: found.pop(p) for p in new if len(p) > LONGEST}
+        young.update(found)
+        return young | long if long else young
+
+
 class TextEncoder:
     """Encodes texts as ``encode(text, add_special_tokens=False)`` does, as little-endian uint32."""
 
@@ -45,15 +73,17 @@ class TextEncoder:
         added = self.library.get_added_tokens_decoder()
         self.mark_id, mark = next(iter(sorted(added.items())))
         self.mark = mark.content
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered(REMEMBERED)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [pieces(t) for t in texts]
-        new = list(set().union(*cut) - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(set().union(*cut))
+        known = self.known.with_all(set().union(*cut), self._pieces)
+        return [b"".join(map(known.__getitem__, c)) for c in cut]
+
+    def _pieces(self, new: list[str]) -> list[bytes]:
+        """The ids of every piece."""
+        known: dict[str, bytes] = {}
         plain = [p for p in new if self.mark not in p]
-        known = self.known
         for start in range(0, len(plain), 1000):
             part = plain[start : start + 1000]
             ids = np.array(self._ids(self.mark.join(part)), "<u4")
@@ -63,14 +93,7 @@ class TextEncoder:
                 (p, raw[a:b])
                 for p, a, b in zip(part, [0, *((ends + 1) * 4).tolist()], [*(ends * 4).tolist(), len(raw)], strict=True)
             )
-        for p in new:
-            if p not in known:
-                known[p] = np.array(self._ids(p), "<u4").tobytes()
-        out = [b"".join(map(known.__getitem__, c)) for c in cut]
-        for p in new:
-            if len(p) > LONGEST:
-                del known[p]
-        return out
+        return [known[p] if p in known else np.array(self._ids(p), "<u4").tobytes() for p in new]
 
     def _ids(self, text: str) -> list[int]:
         return self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
