@@ -34,6 +34,17 @@ def test_piecewise_encoding_equals_the_library(name):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_runs_of_letters_skip_the_slow_way_through_the_library(name, monkeypatch):
+    library, own = Tokenizer.from_file(tokenizer_path(name)), TextEncoder(tokenizer_path(name))
+    texts, slow = ["Plain words, été.\nNext line", "isn't <|endoftext|> plain, Words"], []
+    whole = own._whole
+    monkeypatch.setattr(own, "_whole", lambda new: slow.extend(new) or whole(new))
+    for text, ids in zip(texts, own.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sorted(slow) == ["\n", " <|endoftext|>", ",", ".", "isn't"]
+
+
 def test_lexicon_encoding_equals_the_library_and_round_trips():
     path = tokenizer_path("byte_bpe_50k.json")
     library, merges = Tokenizer.from_file(path), Merges(path)

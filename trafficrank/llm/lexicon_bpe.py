@@ -16,7 +16,7 @@ import json
 import mmap
 import struct
 import tempfile
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficrank.llm.tokens import Remembered, pieces, tokenizer_path
+from trafficrank.llm.tokens import TEXTS, Remembered, distinct_pieces, tokenizer_path
 from trafficrank.llm.words import slices
 
 #: Words in the lexicon, the most frequent of the corpus. Bounds what is sent to the workers.
@@ -271,9 +271,7 @@ class LexiconEncoder:
         return [ids[p[0]] if len(p) == 1 else b"".join([ids[k] for k in p]) for p in parts]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [pieces(t) for t in texts]
-        known = self.known.with_all(set().union(*cut), self._pieces)
-        return [np.frombuffer(b"".join(map(known.__getitem__, c)), "<u4") for c in cut]
+        return [np.frombuffer(ids, "<u4") for ids in self.known.encode(texts, self._pieces)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
@@ -290,17 +288,18 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
     """The ``limit`` most frequent words over all texts, ties in the order of the words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def words(parts: Counter) -> pa.RecordBatch:
-            out: Counter = Counter()
+        def words(parts: dict[str, int]) -> pa.RecordBatch:
+            out: dict[str, int] = defaultdict(int)
             for piece, n in parts.items():
                 for word in WORDS.findall(piece):
                     out[word] += n
             return pa.RecordBatch.from_arrays([pa.array(list(out), pa.string()), pa.array(list(out.values()), pa.int64())], names=["word", "n"])
 
-        seen: Counter = Counter()
-        for part in slices(batches):
-            for text in part.column("text").to_pylist():
-                seen.update(pieces(text or ""))
+        seen: dict[str, int] = defaultdict(int)
+        for part in slices(batches, TEXTS):
+            found, numbers, _ = distinct_pieces([t or "" for t in part.column("text").to_pylist()])
+            for piece, n in zip(found, np.bincount(numbers, minlength=len(found)).tolist(), strict=True):
+                seen[piece] += n
             if len(seen) > REMEMBERED:
                 yield words(seen)
                 seen.clear()
@@ -318,7 +317,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXIC
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = LexiconEncoder(merges_of(tokenizer), Lexicon(sent.value))
-        for part in slices(batches):
+        for part in slices(batches, TEXTS):
             ids = encoder.encode([t or "" for t in part.column("text").to_pylist()])
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             flat = np.concatenate([*ids, np.empty(0, np.uint32)]).astype(np.int32)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from trafficrank.llm.tokens import text_encoder, tokenizer_path
+from trafficrank.llm.tokens import TEXTS, text_encoder, tokenizer_path
 from trafficrank.llm.words import slices, stored
 
 CAPACITY = 2048
@@ -88,7 +88,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         seen: dict[int, int] = defaultdict(int)
-        for part in slices(batches):
+        for part in slices(batches, TEXTS):
             rows = []
             texts = [t or "" for t in part.column("text").to_pylist()]
             for where, doc, raw in zip(part.column("part").to_pylist(), part.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):

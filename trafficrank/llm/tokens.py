@@ -3,6 +3,9 @@
 The tokenizers library tokenises the text between two special tokens on its own, and its
 pre-tokenisers never join characters across the start of a single space between two words.
 So a text can be cut there, each distinct piece is tokenised once, and the ids are joined.
+
+Runs of Latin letters in a new piece go straight to the library's model, as long as its normaliser and
+pre-tokeniser keep such a run in one word; all else takes the library's whole way.
 """
 
 from __future__ import annotations
@@ -13,15 +16,25 @@ from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Pieces whose ids a Python worker remembers.
 REMEMBERED = 300_000
 #: Longer pieces are tokenised anew each time.
 LONGEST = 64
-#: White space next to white space: there a cut could change the tokens.
-_UNEVEN = re.compile(r"\s\s|^\s|\s$")
+#: Texts that are encoded together; what they share is looked up once.
+TEXTS = 1000
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+#: White space as Python knows it, and a single space next to it or to an end of the text: there a cut could change the tokens.
+_SPACE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_UNEVEN = rf"^ | $| {_SPACE}|{_SPACE} |\x00"
+
+#: Letters that every tokenizer knows as such, without combining marks.
+LETTERS = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªµº")
+#: Letters, other visible characters, and line ends between them. Apostrophes can bind letters to them, so they are left out.
+_RUNS = re.compile(rf" ?[{LETTERS}]+| ?[!-&(-@\[-`{{-~]+|\n(?!\s)")
 
 
 def tokenizer_path(name: str) -> str:
@@ -29,11 +42,27 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def pieces(text: str) -> list[str]:
-    """``text`` cut before every single space that stands between two words."""
-    if _UNEVEN.search(text) or "\0" in text:
-        return _CUT.split(text)
-    return text.replace(" ", "\0 ").split("\0")
+def distinct_pieces(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """``texts`` cut before every single space that stands between two words.
+
+    Returns the distinct pieces, the number of each piece in the order of the texts, and the bounds of the
+    texts among these numbers.
+    """
+    column = pa.array(texts, pa.large_string())
+    cut = pc.split_pattern(pc.replace_substring(column, " ", "\0 "), "\0")
+    coded = cut.flatten().dictionary_encode()
+    found, numbers, bounds = coded.dictionary.to_pylist(), coded.indices.to_numpy(), cut.offsets.to_numpy()
+    odd = np.flatnonzero(pc.match_substring_regex(column, _UNEVEN).to_numpy(zero_copy_only=False)).tolist()
+    if odd:
+        known = {p: k for k, p in enumerate(found)}
+        each = [numbers[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+        for k in odd:
+            each[k] = np.array([known.setdefault(p, len(known)) for p in _CUT.split(texts[k])])
+        bounds = np.cumsum([0, *map(len, each)])
+        used, numbers = np.unique(np.concatenate(each), return_inverse=True)
+        found = list(known)
+        found = [found[k] for k in used.tolist()]
+    return found, numbers, bounds
 
 
 class Remembered:
@@ -49,18 +78,38 @@ class Remembered:
         self.old: dict[str, bytes] = {}
 
     def with_all(self, wanted: set[str], encode: Callable[[list[str]], list[bytes]]) -> dict[str, bytes]:
-        """Ids by piece, those of all ``wanted`` pieces among them."""
+        """Ids by piece, those of all ``wanted`` pieces."""
+        distinct = list(wanted)
+        return dict(zip(distinct, self.of(distinct, encode), strict=True))
+
+    def of(self, distinct: list[str], encode: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+        """The ids of each of the ``distinct`` pieces."""
         if len(self.young) > self.size:
             self.young, self.old = {}, self.young
         young, old = self.young, self.old
-        missing = wanted - young.keys()
-        held = missing & old.keys()
-        young.update((p, old[p]) for p in held)
-        new = list(missing - held)
-        found = dict(zip(new, encode(new), strict=True))
-        long = {p: found.pop(p) for p in new if len(p) > LONGEST}
-        young.update(found)
-        return young | long if long else young
+        ids = list(map(young.get, distinct))
+        new = []
+        for k in [k for k, known in enumerate(ids) if known is None]:
+            piece = distinct[k]
+            if (known := old.get(piece)) is None:
+                new.append(k)
+            else:
+                ids[k] = young[piece] = known
+        for k, found in zip(new, encode([distinct[k] for k in new]), strict=True):
+            ids[k] = found
+            if len(distinct[k]) <= LONGEST:
+                young[distinct[k]] = found
+        return ids
+
+    def encode(self, texts: list[str], encode: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+        """The ids of every text as little-endian uint32, joined from those of its pieces."""
+        if not texts:
+            return []
+        found, numbers, bounds = distinct_pieces(texts)
+        joined = pa.array(self.of(found, encode), pa.large_binary()).take(pa.array(numbers))
+        _, ends, raw = joined.buffers()
+        cuts = np.frombuffer(ends, np.int64)[bounds].tolist()
+        return [raw[a:b].to_pybytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 class TextEncoder:
@@ -73,15 +122,52 @@ class TextEncoder:
         added = self.library.get_added_tokens_decoder()
         self.mark_id, mark = next(iter(sorted(added.items())))
         self.mark = mark.content
+        self.added = re.compile("|".join(re.escape(t.content) for t in added.values()), re.IGNORECASE)
         self.known = Remembered(REMEMBERED)
+        # What the model gets to see of each letter, and whether it sees a run of them as one word.
+        self.forms = str.maketrans({c: "".join(self._words(c)) for c in f" {LETTERS}"})
+        self.runs = all(self._words(run) == [run.translate(self.forms)] for run in (LETTERS, f" {LETTERS}"))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [pieces(t) for t in texts]
-        known = self.known.with_all(set().union(*cut), self._pieces)
-        return [b"".join(map(known.__getitem__, c)) for c in cut]
+        return self.known.encode(texts, self._pieces)
+
+    def _words(self, text: str) -> list[str]:
+        """The words that the library's model gets for ``text``."""
+        if self.library.normalizer:
+            text = self.library.normalizer.normalize_str(text)
+        return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(text)] if self.library.pre_tokenizer else [text]
 
     def _pieces(self, new: list[str]) -> list[bytes]:
         """The ids of every piece."""
+        if not self.runs:
+            return self._whole(new)
+        special = self.added.search("\n".join(new))
+        letters: dict[str, int] = {}
+        others: dict[str, int] = {}
+        parts = []
+        for piece in new:
+            runs = _RUNS.findall(piece)
+            if sum(map(len, runs)) != len(piece) or (special and self.added.search(piece)):
+                parts.append([-1 - others.setdefault(piece, len(others))])
+            else:
+                parts.append([letters.setdefault(r, len(letters)) if r[-1].isalpha() else -1 - others.setdefault(r, len(others)) for r in runs])
+        # Runs of letters count from the start of the list, all others from its end.
+        ids = self._letters(list(letters)) + self._whole(list(others))[::-1]
+        return [ids[p[0]] if len(p) == 1 else b"".join([ids[k] for k in p]) for p in parts]
+
+    def _letters(self, runs: list[str]) -> list[bytes]:
+        """The ids of runs of letters."""
+        tokenize = self.library.model.tokenize
+        ids: list[int] = []
+        ends = [0]
+        for form in "\n".join(runs).translate(self.forms).split("\n") if runs else []:
+            ids += [token.id for token in tokenize(form)]
+            ends.append(4 * len(ids))
+        raw = np.array(ids, "<u4").tobytes()
+        return [raw[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+    def _whole(self, new: list[str]) -> list[bytes]:
+        """The ids of pieces that take the library's whole way."""
         known: dict[str, bytes] = {}
         plain = [p for p in new if self.mark not in p]
         for start in range(0, len(plain), 1000):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from trafficrank.llm.tokens import text_encoder, tokenizer_path
+from trafficrank.llm.tokens import TEXTS, text_encoder, tokenizer_path
 from trafficrank.llm.words import slices
 from trafficrank.session import fresh_dir
 
@@ -46,7 +46,8 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         width = max(1, int(ids.max(initial=0)).bit_length())
-        planes, zeros, rest = [], [], ids
+        # Ids of two bytes, as most vocabularies have them, take half the time.
+        planes, zeros, rest = [], [], ids.astype(np.uint16 if width <= 16 else np.uint32)
         for level in reversed(range(width)):
             ones = (rest >> level & 1).astype(bool)
             planes.append(np.packbits(ones, bitorder="little"))
@@ -57,14 +58,15 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids, by undoing the planes from the last to the first."""
-        ids = np.zeros(self.n, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        ids = np.zeros(self.n, kind)
         for level, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
             ones = np.unpackbits(plane, count=self.n, bitorder="little").astype(bool)
             above = np.empty_like(ids)
             above[~ones] = ids[:zeros]
-            above[ones] = ids[zeros:] | np.uint32(1 << level)
+            above[ones] = ids[zeros:] | kind(1 << level)
             ids = above
-        return ids
+        return ids.astype(np.uint32, copy=False)
 
     def _ones(self, level: int, end: int) -> int:
         """Ones among the first ``end`` bits of a plane."""
@@ -137,7 +139,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
             }
             return pa.RecordBatch.from_pylist([row], schema=to_arrow)
 
-        for piece in slices(batches):
+        for piece in slices(batches, TEXTS):
             texts = [t or "" for t in piece.column("text").to_pylist()]
             part = piece.column("part")[0].as_py()
             for doc, raw in zip(piece.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
