@@ -1,7 +1,7 @@
 """Reports of chosen hours and days in one job: what was requested, and what has gone stale.
 
-The periods are a table, each with its own rank cutoff. Rows are summed per hour and page once, however
-many of the periods an hour belongs to, and all reports are ranked from these totals together. Hourly and
+The periods are a table, each with its own rank cutoff. Rows are summed per period and page in one step
+for all periods, and all reports are ranked from these totals together. Hourly and
 daily reports go to roots of their own, so that a daily report never touches that day's hourly ones.
 """
 
@@ -52,29 +52,30 @@ def hours_of(periods: DataFrame) -> DataFrame:
 def report_periods(views: DataFrame, blocked: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The reports of ``periods (grain, period_start, top_rank)``, and those that lack rows for an hour.
 
-    ``periods`` must be stored. Of ``views`` (with their ``hour``), only the hours from the first to the last one
-    needed are read, and only the needed ones are summed.
+    ``periods`` must be stored. ``views`` have their ``source_file`` and its ``hour``. Only the hours from the first
+    to the last one needed are read, and only those of complete periods are summed.
     """
     spark = periods.sparkSession
     wanted = hours_of(periods)
     first, last, most = wanted.agg(F.min("hour"), F.max(from_hour_index(hour_index(F.col("hour")) + 1)), F.max("top_rank")).first()
     if first is None:
         return spark.createDataFrame([], REPORTS), periods.withColumn("hours_present", F.lit(0).cast("long"))
-    rows = views.where(in_hours(F.col("hour"), F.col("source_file"), first, last))
-    rows = rows.join(wanted.select("hour").distinct(), "hour", "left_semi")
-    totals = session.materialise(page_totals(rows, ["hour"]))
-
-    held = wanted.join(totals.select("hour").distinct().withColumn("held", F.lit(1)), "hour", "left")
+    files = views.select("source_file").distinct()
+    present = files.select(hour_of_file(F.col("source_file")).alias("hour"), F.lit(1).alias("held")).distinct()
+    held = wanted.join(present, "hour", "left")
     counted = held.groupBy(*PERIOD, "top_rank").agg(F.count("held").alias("hours_present"), F.count("*").alias("hours"))
-    counted = session.materialise(counted)
-    complete = counted.where("hours_present = hours").select(*PERIOD, "top_rank")
+    counted = session.materialise(counted.withColumn("period", F.monotonically_increasing_id()))
+    complete = counted.where("hours_present = hours").select("period", *PERIOD, "top_rank")
 
-    clean = drop_blacklisted(totals, blocked)
-    pages = page_totals(clean.join(hours_of(complete), "hour"), [*PERIOD, "top_rank"])
-    order = Window.partitionBy(*PERIOD, "top_rank", "domain_code").orderBy(F.col("count_views").desc_nulls_last())
+    # A few rows per hour, so every task can hold them and the views stay where they are until they are summed.
+    needed = F.broadcast(hours_of(complete).select("hour", "period"))
+    rows = views.where(in_hours(F.col("hour"), F.col("source_file"), first, last))
+    pages = page_totals(drop_blacklisted(rows, blocked).join(needed, "hour"), ["period"])
+    order = Window.partitionBy("period", "domain_code").orderBy(F.col("count_views").desc_nulls_last())
     # The fixed cutoff lets each task keep its own top pages before the shuffle; every period's own one follows.
     ranked = pages.withColumn("domain_rank", F.rank().over(order)).where(F.col("domain_rank") <= most)
-    return ranked.where("domain_rank <= top_rank").select(*PERIOD, *REPORT_COLUMNS), counted.where("hours_present < hours").drop("hours")
+    reports = ranked.join(F.broadcast(complete), "period").where("domain_rank <= top_rank").select(*PERIOD, *REPORT_COLUMNS)
+    return reports, counted.where("hours_present < hours").drop("hours", "period")
 
 
 def write_reports(spark: SparkSession, views: DataFrame, blocked: DataFrame, periods: DataFrame, roots: ReportRoots) -> DataFrame:
