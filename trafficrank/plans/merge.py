@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficrank import session
-from trafficrank.functions.periods import epoch_micros
+from trafficrank.functions.periods import epoch_micros, hour_index
 from trafficrank.operators.cleaning import drop_blacklisted
 from trafficrank.plans.ingest import MAX_RECORDS_PER_FILE, parse_landed, range_by
 from trafficrank.sources.tables import blacklist, read_table, with_hour
@@ -23,6 +23,8 @@ TABLE_SCHEMA = (
     "merged_hour TIMESTAMP_NTZ, day DATE"
 )
 
+KEYS = ("day", "domain_code", "page_title")
+
 
 def _read_table(spark: SparkSession, root: str) -> DataFrame:
     if session.exists(spark, root):
@@ -34,6 +36,20 @@ def merged_hours(spark: SparkSession, root: str) -> DataFrame:
     return _read_table(spark, root).where(F.col("kind") == "hour").select(F.col("merged_hour").alias("hour"))
 
 
+def add_views(pages: DataFrame, views: DataFrame) -> DataFrame:
+    """The daily totals ``pages`` with the rows of ``views`` added, whose hours must be new to them.
+
+    A page's new hours are bits of a number, so they are counted in the same step that sums the views.
+    """
+    bit = F.call_function("shiftleft", F.lit(1), F.pmod(hour_index(F.col("hour")), F.lit(24)).cast("int"))
+    return (
+        pages.select(*KEYS, "views", "hours", F.lit(0).alias("new_hours"))
+        .unionByName(views.select(*KEYS, F.col("count_views").alias("views"), F.lit(0).alias("hours"), bit.alias("new_hours")))
+        .groupBy(*KEYS)
+        .agg(F.sum("views").alias("views"), (F.sum("hours") + F.bit_count(F.bit_or("new_hours"))).cast("int").alias("hours"))
+    )
+
+
 def merge_hours(spark: SparkSession, root: str, views: DataFrame, blocked: DataFrame) -> int:
     """Merge the hours of ``views`` (with an ``hour`` column) that the table does not hold yet.
 
@@ -47,21 +63,14 @@ def merge_hours(spark: SparkSession, root: str, views: DataFrame, blocked: DataF
     count = new_hours.count()
     if count == 0:
         return 0
-    rows = views.join(new_hours, "hour", "left_semi")
+    # One row per hour, so every task can hold them and the views stay where they are.
+    rows = views.join(F.broadcast(new_hours), "hour", "left_semi")
     clean = drop_blacklisted(rows, blocked).withColumn("day", F.col("hour").cast("date"))
-    batch = clean.groupBy("day", "domain_code", "page_title").agg(
-        F.sum("count_views").alias("views"), F.count_distinct("hour").cast("int").alias("hours")
-    )
     days = new_hours.select(F.col("hour").cast("date").alias("day")).distinct()
-    existing = _read_table(spark, root).join(days, "day", "left_semi")
-    pages = (
-        existing.where(F.col("kind") == "page")
-        .select("day", "domain_code", "page_title", "views", "hours")
-        .unionByName(batch)
-        .groupBy("day", "domain_code", "page_title")
-        .agg(F.sum("views").alias("views"), F.sum("hours").cast("int").alias("hours"))
-        .select(F.lit("page").alias("kind"), "domain_code", "page_title", "views", "hours",
-                F.lit(None).cast("timestamp_ntz").alias("merged_hour"), "day")
+    existing = _read_table(spark, root).join(F.broadcast(days), "day", "left_semi")
+    pages = add_views(existing.where(F.col("kind") == "page"), clean).select(
+        F.lit("page").alias("kind"), "domain_code", "page_title", "views", "hours",
+        F.lit(None).cast("timestamp_ntz").alias("merged_hour"), "day",
     )
     hours = (
         existing.where(F.col("kind") == "hour").select("merged_hour", "day")
@@ -71,9 +80,10 @@ def merge_hours(spark: SparkSession, root: str, views: DataFrame, blocked: DataF
                 F.lit(None).cast("int").alias("hours"), "merged_hour", "day")
     )
     # The new state of the touched days no longer depends on the files it replaces.
-    state = pages.unionByName(hours).checkpoint(eager=True)
+    state = session.fresh_dir(spark, "merged-days")
+    pages.unionByName(hours).write.parquet(state)
     (
-        range_by(state, "day").write.mode("overwrite")
+        range_by(spark.read.schema(TABLE_SCHEMA).parquet(state), "day").write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
