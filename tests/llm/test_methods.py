@@ -45,6 +45,16 @@ def test_runs_of_letters_skip_the_slow_way_through_the_library(name, monkeypatch
     assert sorted(slow) == ["\n", " <|endoftext|>", ",", ".", "isn't"]
 
 
+def test_words_are_shared_whatever_their_case_and_the_white_space_around_them(monkeypatch):
+    library, own = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")), TextEncoder(tokenizer_path("word_bpe_49k.json"))
+    texts, asked = ["Word word,\nWORD\tword.", "", "next\n\nWord12 (word) it's Été T\u0308"], []
+    letters = own._letters
+    monkeypatch.setattr(own, "_letters", lambda new: asked.extend(new) or letters(new))
+    for text, ids in zip(texts, own.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sorted(asked) == ["next", "word", "Été"]
+
+
 def test_lexicon_encoding_equals_the_library_and_round_trips():
     path = tokenizer_path("byte_bpe_50k.json")
     library, merges = Tokenizer.from_file(path), Merges(path)

@@ -4,6 +4,9 @@ The tokenizers library tokenises the text between two special tokens on its own,
 pre-tokenisers never join characters across the start of a single space between two words.
 So a text can be cut there, each distinct piece is tokenised once, and the ids are joined.
 
+A tokenizer that drops white space and case lets more pieces be shared: its texts are cut into runs of letters, digits
+and runs of other visible characters.
+
 Runs of Latin letters in a new piece go straight to the library's model, as long as its normaliser and
 pre-tokeniser keep such a run in one word; all else takes the library's whole way.
 """
@@ -14,6 +17,7 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +37,20 @@ _UNEVEN = rf"^ | $| {_SPACE}|{_SPACE} |\x00"
 
 #: Letters that every tokenizer knows as such, without combining marks.
 LETTERS = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªµº")
+_LATIN = re.compile(f"[{LETTERS}]+")
 #: Letters, other visible characters, and line ends between them. Apostrophes can bind letters to them, so they are left out.
 _RUNS = re.compile(rf" ?[{LETTERS}]+| ?[!-&(-@\[-`{{-~]+|\n(?!\s)")
 
+#: What a byte of UTF-8 is: white space, a letter, a digit, another visible character, or one that can bind to any of them.
+_WHITE, _LETTER, _DIGIT, _SIGN, _BINDING = range(5)
+_KINDS = np.array([
+    _WHITE if c in b" \t\n\v\f\r" else _BINDING if c < 33 or c > 126 or c == ord("'") else
+    _LETTER if chr(c).isalpha() else _DIGIT if chr(c).isdigit() else _SIGN for c in range(256)
+], np.uint8)
+#: Whether a word starts at a byte of the second kind after one of the first kind, at 8 * first + second.
+_STARTS = np.array([b != _WHITE and (a == _WHITE or a == b == _DIGIT or (a != b and _BINDING not in (a, b))) for a in range(5) for b in range(8)])
+_SMALL = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
 
 def tokenizer_path(name: str) -> str:
     """A tokenizer file of the folder that ``TOKENIZER_DIR`` names."""
@@ -65,6 +80,35 @@ def distinct_pieces(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray
     return found, numbers, bounds
 
 
+def distinct_words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """As ``distinct_pieces``, with ``texts`` cut into runs of letters, digits and runs of signs, without white space and A-Z.
+
+    Characters beyond Latin-1's letters and ASCII, and apostrophes, stay with what they touch, and letters before them keep their case.
+    """
+    _, ends, data = pa.array(texts, pa.large_string()).buffers()
+    ends = np.frombuffer(ends, np.int64)[: len(texts) + 1]
+    raw = np.frombuffer(data or b"", np.uint8)[: ends[-1]]
+    kinds = _KINDS[raw]
+    # The letters from À to ÿ have a first byte of their own, shared with two signs.
+    latin = np.flatnonzero(raw == 0xC3)
+    latin = latin[~np.isin(raw[latin + 1], (0x97, 0xB7))]
+    kinds[latin] = kinds[latin + 1] = _LETTER
+    seen = kinds != _WHITE
+    first = seen.copy()
+    first[1:] = _STARTS[kinds[:-1] << 3 | kinds[1:]]
+    heads = ends[:-1][ends[:-1] < len(raw)]
+    first[heads] = seen[heads]
+    bounds = np.searchsorted(np.flatnonzero(first), ends)
+    # A mark can join a small letter to one character where it stays beside the capital one.
+    bound = np.flatnonzero((kinds[:-1] == _LETTER) & (kinds[1:] == _BINDING))
+    letters = _SMALL[raw]
+    letters[bound] = raw[bound]
+    letters = letters[seen]
+    cuts = np.append(np.flatnonzero(first[seen]), len(letters))
+    coded = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(letters)).dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), bounds
+
+
 class Remembered:
     """The ids of pieces that were used of late.
 
@@ -101,11 +145,11 @@ class Remembered:
                 young[distinct[k]] = found
         return ids
 
-    def encode(self, texts: list[str], encode: Callable[[list[str]], list[bytes]]) -> list[bytes]:
-        """The ids of every text as little-endian uint32, joined from those of its pieces."""
+    def encode(self, texts: list[str], encode: Callable[[list[str]], list[bytes]], cut: Callable = distinct_pieces) -> list[bytes]:
+        """The ids of every text as little-endian uint32, joined from those of the pieces that ``cut`` finds."""
         if not texts:
             return []
-        found, numbers, bounds = distinct_pieces(texts)
+        found, numbers, bounds = cut(texts)
         joined = pa.array(self.of(found, encode), pa.large_binary()).take(pa.array(numbers))
         _, ends, raw = joined.buffers()
         cuts = np.frombuffer(ends, np.int64)[bounds].tolist()
@@ -127,9 +171,36 @@ class TextEncoder:
         # What the model gets to see of each letter, and whether it sees a run of them as one word.
         self.forms = str.maketrans({c: "".join(self._words(c)) for c in f" {LETTERS}"})
         self.runs = all(self._words(run) == [run.translate(self.forms)] for run in (LETTERS, f" {LETTERS}"))
+        # Every sequence of four kinds of characters, and every pair of characters.
+        kinds = "".join(map("".join, product("aBÉ1.,- \n", repeat=4)))
+        pairs = "".join(a + b for a in map(chr, range(32, 127)) for b in map(chr, range(32, 127)))
+        self.words = self.runs and all(self._cut_alike(text) for text in (kinds, pairs))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return self.known.encode(texts, self._pieces)
+        # Added tokens are found before words are, and in their own case only.
+        marked = [k for k, text in enumerate(texts) if self.added.search(text)] if self.words else []
+        if not self.words or 2 * len(marked) >= len(texts):
+            return self.known.encode(texts, self._pieces)
+        plain = texts.copy()
+        for k in marked:
+            plain[k] = ""
+        ids = self.known.encode(plain, self._new_words, distinct_words)
+        for k, found in zip(marked, self.known.encode([texts[k] for k in marked], self._pieces), strict=True):
+            ids[k] = found
+        return ids
+
+    def _cut_alike(self, text: str) -> bool:
+        """Whether the model gets the same words for ``text`` and for its ``distinct_words``."""
+        found, numbers, _ = distinct_words([text])
+        words = [self._words(word) for word in found]
+        return self._words(text) == [word for k in numbers.tolist() for word in words[k]]
+
+    def _new_words(self, new: list[str]) -> list[bytes]:
+        """The ids of every one of the ``distinct_words``."""
+        plain = [_LATIN.fullmatch(word) is not None for word in new]
+        letters = iter(self._letters([word for word, known in zip(new, plain, strict=True) if known]))
+        others = iter(self._pieces([word for word, known in zip(new, plain, strict=True) if not known]))
+        return [next(letters if known else others) for known in plain]
 
     def _words(self, text: str) -> list[str]:
         """The words that the library's model gets for ``text``."""

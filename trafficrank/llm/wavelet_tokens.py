@@ -29,6 +29,8 @@ from trafficrank.session import fresh_dir
 #: Ids after which a shard is closed; a document is never cut.
 SHARD_TOKENS = 4_000_000
 BLOCK = 512
+#: Bytes up to which four times as many texts are encoded together, as they share more words.
+TOGETHER = 16 << 20
 
 SHARDS = (
     "part int, shard int, n_tokens long, doc_ids array<bigint>, lengths array<bigint>,"
@@ -49,11 +51,15 @@ class WaveletMatrix:
         # Ids of two bytes, as most vocabularies have them, take half the time.
         planes, zeros, rest = [], [], ids.astype(np.uint16 if width <= 16 else np.uint32)
         for level in reversed(range(width)):
-            ones = (rest >> level & 1).astype(bool)
-            planes.append(np.packbits(ones, bitorder="little"))
-            low = rest[~ones]
+            plane = np.packbits((rest & rest.dtype.type(1 << level)) != 0, bitorder="little")
+            planes.append(plane)
+            # Arrow's filter takes the plane as it is, in half of numpy's time.
+            low, high = (
+                pa.array(rest).filter(pa.BooleanArray.from_buffers(pa.bool_(), len(rest), [None, pa.py_buffer(bits)])).to_numpy()
+                for bits in (~plane, plane)
+            )
             zeros.append(len(low))
-            rest = np.concatenate([low, rest[ones]])
+            rest = np.concatenate([low, high])
         return cls(planes, zeros, len(ids))
 
     def decode(self) -> np.ndarray:
@@ -139,7 +145,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
             }
             return pa.RecordBatch.from_pylist([row], schema=to_arrow)
 
-        for piece in slices(batches, TEXTS):
+        large = slices(batches, 4 * TEXTS)
+        for piece in (p for x in large for p in slices(iter([x]), 4 * TEXTS if x.nbytes <= TOGETHER else TEXTS)):
             texts = [t or "" for t in piece.column("text").to_pylist()]
             part = piece.column("part")[0].as_py()
             for doc, raw in zip(piece.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
