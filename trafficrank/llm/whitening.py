@@ -159,7 +159,9 @@ def eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 if size > tiny:
                     turn = np.linalg.eigh(((small + small.T) / (2 * size)).astype(float))[1][:, ::-1]
                     x[:, group] = part @ turn.astype(np.longdouble)
-    x = x + x @ (one - x.T @ x) / 2
+    # The last correction may leave an error of 1e-8 squared, so once is not enough.
+    for _ in range(2):
+        x = x + x @ (one - x.T @ x) / 2
     values = np.einsum("ij,ij->j", x, a @ x) / np.einsum("ij,ij->j", x, x)
     order = np.argsort(-values)
     return values[order] * scale, x[:, order] / np.sqrt((x[:, order] ** 2).sum(axis=0))
